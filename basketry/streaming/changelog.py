@@ -29,10 +29,14 @@ def batch_writer(table_path: str,
     return write
 
 
+def with_batch(schema: T.StructType) -> T.StructType:
+    """A copy of `schema` with the batch_id partition column added."""
+    return T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+
+
 def read_batches(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     """All batch folders of a changelog table, with their batch_id."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(full).parquet(table_path)
+    return spark.read.schema(with_batch(schema)).parquet(table_path)
 
 
 def latest_per_key(spark: SparkSession, table_path: str, schema: T.StructType,

@@ -83,3 +83,23 @@ def test_incremental_ingest_counts_each_record_once(spark, base):
     assert got.count() == got.select("file_name", "line_no").distinct().count()
     from basketry.sources import drop_files as drops
     assert got.count() == drops.good_records(lines).count()
+
+
+def test_order_fact_stream_with_late_rows(spark, base):
+    from basketry.plans.order_fact import build_order_fact
+    from basketry.sources.tables import OrderTables
+    from basketry.streaming import order_fact as stream
+    root = work_dir(spark, "test-stream-fact")
+    tables = OrderTables.load(spark, base)
+    sources = {n: f"{root}/in/{n}" for n in stream.TABLES}
+    halves = {n: getattr(tables, n).randomSplit([1.0, 1.0], seed=11) for n in stream.TABLES}
+    # Dimensions and items arrive last, after the orders that need them.
+    late = {"customers", "sellers", "products", "order_items"}
+    for step in (0, 1):
+        for name in stream.TABLES:
+            part = halves[name][step] if name not in late else (
+                halves[name][0].limit(0) if step == 0 else getattr(tables, name))
+            part.coalesce(1).write.mode("append").parquet(sources[name])
+        jobs.run_to_end(stream.start_order_fact_stream(spark, sources, root, "2024-01-01"))
+    assert spark_rows(stream.read_order_fact_stream(spark, root)) == spark_rows(
+        build_order_fact(tables, "2024-01-01"))
