@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import month_start
 from basketry.plans.common import distinct_rows
 from basketry.schemas import MONEY
+from basketry.session import checkpoint_root
 from basketry.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps
@@ -22,13 +23,26 @@ SAMPLE_BITS = 24
 
 def build_approx_distinct_buyers_by_state_month(order_headers: DataFrame,
                                                 customers: DataFrame) -> DataFrame:
+    """Distinct persons (HyperLogLog++ estimate) and exact distinct orders
+    per customer state and purchase month.
+
+    Orders are first reduced to one row per (state, month, order), which
+    Spark does with a partial aggregate before its shuffle; each group then
+    needs one sketch and a row count. Counting the exact distinct orders in
+    the same aggregate as the sketch would instead make Spark keep a sketch
+    per order. A repeated order row is a copy, so it has one customer and
+    one person, and the kept row carries them.
+    """
     orders = order_headers.select("order_id", "customer_id", "order_purchase_timestamp")
     located = orders.join(customers.select("customer_id", "customer_unique_id",
                                            "customer_state"), "customer_id", "inner")
-    return located.groupBy("customer_state",
-                           month_start("order_purchase_timestamp").alias("month")).agg(
+    per_order = (located.select("customer_state",
+                                month_start("order_purchase_timestamp").alias("month"),
+                                "order_id", "customer_unique_id")
+                 .dropDuplicates(["customer_state", "month", "order_id"]))
+    return per_order.groupBy("customer_state", "month").agg(
         F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("buyers"),
-        F.countDistinct("order_id").alias("orders_seen"))
+        F.count(F.lit(1)).alias("orders_seen"))
 
 
 def build_approx_price_quantiles_by_category(order_items: DataFrame,
@@ -48,11 +62,17 @@ def build_approx_heavy_hitter_sellers(order_items: DataFrame,
                                       min_share: float = 0.01) -> DataFrame:
     """Sellers holding at least `min_share` of all item rows.
 
-    Per-seller counts are combined inside each partition before the shuffle,
-    so the scan is a single pass; the counts reported are exact.
+    One pass over the items: per-seller row counts are combined inside each
+    partition before the shuffle, and the total is the sum of those counts,
+    so the items are read once. The counts are written to the checkpoint
+    folder so the total and the filter both reuse them. The counts reported
+    are exact.
     """
-    per_seller = order_items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total_rows = order_items.agg(F.count(F.lit(1))).scalar()
+    checkpoint_root(order_items.sparkSession)
+    per_seller = (order_items.groupBy("seller_id")
+                  .agg(F.count(F.lit(1)).alias("est_rows"))
+                  .checkpoint(eager=True))
+    total_rows = per_seller.agg(F.sum("est_rows")).first()[0] or 0
     return per_seller.where(F.col("est_rows") >= F.lit(min_share) * total_rows)
 
 
