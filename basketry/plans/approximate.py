@@ -13,9 +13,11 @@ from basketry.schemas import MONEY
 from basketry.session import checkpoint_root
 from basketry.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps
-# nearly every estimate within 5%.
-DISTINCT_RSD = 0.01
+# Requested relative standard deviation of the distinct-count sketch. Spark
+# turns 0.0125 into 2^13 registers, a true deviation of about 1.2%, so a 5%
+# error bound sits about four deviations out. Each map task ships one sketch
+# per group, so halving the registers halves that shuffle.
+DISTINCT_RSD = 0.0125
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 SAMPLE_BITS = 24
