@@ -1,9 +1,10 @@
 """Market-basket reports: product pairs with support, confidence and lift,
 category cross-sell, and connected clusters of co-purchased products.
 
-A basket is the set of distinct products of one order. Pairs are formed
-only inside a basket; products in fewer baskets than the support threshold
-are pruned before pairing, since no pair containing them can qualify.
+A basket is the set of distinct products of one order. Products in fewer
+baskets than the support threshold are pruned before pairing, since no pair
+containing them can qualify. Pairs are counted by
+`basketry.operators.pairs`, which never lists every pair of a large basket.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.graph import connected_components
+from basketry.operators.pairs import co_occurrence_counts, set_pair_counts
 from basketry.plans.common import distinct_rows
 from basketry.sources.tables import read_table
 
@@ -21,21 +23,13 @@ def baskets(order_items: DataFrame) -> DataFrame:
     return order_items.select("order_id", "product_id").distinct()
 
 
-def pairs_within(groups: DataFrame, group: str, item: str) -> DataFrame:
-    """(group, a, b) for every two distinct items a < b of the same group."""
-    left = groups.select(F.col(group), F.col(item).alias("a"))
-    right = groups.select(F.col(group), F.col(item).alias("b"))
-    return left.join(right, group, "inner").where(F.col("a") < F.col("b"))
-
-
 def build_frequent_product_pairs(order_items: DataFrame, min_orders: int = 2) -> DataFrame:
     pairs_in = baskets(distinct_rows(order_items))
     product_orders = pairs_in.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = product_orders.where(F.col("n") >= min_orders)
     kept = pairs_in.join(frequent.select("product_id"), "product_id", "left_semi")
-    together = (pairs_within(kept, "order_id", "product_id")
-                .groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_together"))
-                .where(F.col("orders_together") >= min_orders))
+    together = (co_occurrence_counts(kept, "order_id", "product_id", min_orders)
+                .withColumnRenamed("together", "orders_together"))
     n_a = frequent.select(F.col("product_id").alias("a"), F.col("n").alias("n_a"))
     n_b = frequent.select(F.col("product_id").alias("b"), F.col("n").alias("n_b"))
     baskets_total = pairs_in.select("order_id").distinct().agg(
@@ -57,9 +51,9 @@ def build_category_cross_sell(order_items: DataFrame, products: DataFrame) -> Da
     order_categories = (order_items.select("order_id", "product_id")
                         .join(categories, "product_id", "inner")
                         .select("order_id", "product_category_name").distinct())
-    return (pairs_within(order_categories, "order_id", "product_category_name")
-            .groupBy(F.col("a").alias("category_a"), F.col("b").alias("category_b"))
-            .agg(F.count(F.lit(1)).alias("orders")))
+    return set_pair_counts(order_categories, "order_id", "product_category_name").select(
+        F.col("a").alias("category_a"), F.col("b").alias("category_b"),
+        F.col("together").alias("orders"))
 
 
 def build_product_copurchase_components(order_items: DataFrame) -> DataFrame:
