@@ -13,10 +13,12 @@ large group.
   exactly, by joining it with the heavy groups that hold its first item and
   keeping those that also hold its second.
 
-The result is exact. The work per light group is bounded by `light_max`
-squared; a heavy group of n items costs n membership rows plus the pairs of
-what it shares with other heavy groups, which are results (or candidates for
-a threshold above two), not every pair of the group.
+When no group is heavy, which one bounded check over the group sizes
+decides, only the light path runs. The result is exact. The work per light
+group is bounded by `light_max` squared; a heavy group of n items costs n
+membership rows plus the pairs of what it shares with other heavy groups,
+which are results (or candidates for a threshold above two), not every pair
+of the group.
 
 `set_pair_counts` handles a small item domain (categories): groups are
 first reduced to their distinct item sets with a count, so a combination
@@ -39,28 +41,48 @@ def sorted_array_pairs(items: Column) -> Column:
         lambda y: F.struct(x.alias("a"), y.alias("b")))))
 
 
+def light_pair_counts(light: DataFrame, group: str, item: str) -> DataFrame:
+    """(a, b, _light) over groups known to hold at most the light limit of
+    distinct items: each group is collected into one sorted array."""
+    return (light.groupBy(group)
+            .agg(F.array_sort(F.collect_list(item)).alias("_items"))
+            .select(F.explode(sorted_array_pairs(F.col("_items"))).alias("_p"))
+            .groupBy(F.col("_p.a").alias("a"), F.col("_p.b").alias("b"))
+            .agg(F.count(F.lit(1)).alias("_light")))
+
+
+def largest_group(memberships: DataFrame, group: str) -> int:
+    """Items in the largest group; one aggregate row reaches the driver."""
+    sizes = memberships.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    return sizes.agg(F.max("_size")).first()[0] or 0
+
+
 def co_occurrence_counts(memberships: DataFrame, group: str, item: str,
                          min_groups: int = 2,
-                         light_max: int = LIGHT_GROUP_ITEMS) -> DataFrame:
+                         light_max: int = LIGHT_GROUP_ITEMS,
+                         largest: int | None = None) -> DataFrame:
     """(a, b, together) for every a < b held together by at least
     `min_groups` groups, from distinct (group, item) rows.
 
     `min_groups` must be at least 2: with 1, every pair of every group is a
-    result, and a heavy group's pairs would have to be listed.
+    result, and a heavy group's pairs would have to be listed. `largest`, an
+    upper bound on the items of any group, saves the size check when the
+    caller already knows it.
     """
     if min_groups < 2:
         raise ValueError("min_groups must be at least 2")
     members = memberships.select(group, item)
+    if largest is None:
+        largest = largest_group(members, group)
+    if largest <= light_max:
+        return (light_pair_counts(members, group, item)
+                .where(F.col("_light") >= min_groups)
+                .select("a", "b", F.col("_light").alias("together")))
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
     sized = members.join(sizes, group, "inner")
     light = sized.where(F.col("_size") <= light_max).select(group, item)
     heavy = sized.where(F.col("_size") > light_max).select(group, item)
-
-    light_pairs = (light.groupBy(group)
-                   .agg(F.array_sort(F.collect_list(item)).alias("_items"))
-                   .select(F.explode(sorted_array_pairs(F.col("_items"))).alias("_p"))
-                   .groupBy(F.col("_p.a").alias("a"), F.col("_p.b").alias("b"))
-                   .agg(F.count(F.lit(1)).alias("_light")))
+    light_pairs = light_pair_counts(light, group, item)
 
     # Items two heavy groups share; a heavy-only result lies in one of these.
     left = heavy.select(F.col(group).alias("_g1"), item)
@@ -91,14 +113,15 @@ def co_occurrence_counts(memberships: DataFrame, group: str, item: str,
 
 def set_pair_counts(memberships: DataFrame, group: str, item: str) -> DataFrame:
     """(a, b, together) for every a < b held together by at least one group,
-    from distinct (group, item) rows whose items come from a small domain.
+    from (group, item) rows whose items come from a small domain.
 
-    Each group's item list is bounded by the domain size. Groups with fewer
-    than two items are dropped before the second shuffle, and equal item
-    sets are counted together before any pair is formed.
+    Each group's item set is bounded by the domain size and is built with
+    a partial aggregate before the shuffle, so repeated rows cost nothing.
+    Groups with fewer than two items are dropped before the second shuffle,
+    and equal item sets are counted together before any pair is formed.
     """
     sets = (memberships.select(group, item).groupBy(group)
-            .agg(F.array_sort(F.collect_list(item)).alias("_items"))
+            .agg(F.array_sort(F.collect_set(item)).alias("_items"))
             .where(F.size("_items") >= 2)
             .groupBy("_items").agg(F.count(F.lit(1)).alias("_groups")))
     return (sets.select(F.explode(sorted_array_pairs(F.col("_items"))).alias("_p"), "_groups")

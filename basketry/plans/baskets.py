@@ -24,16 +24,26 @@ def baskets(order_items: DataFrame) -> DataFrame:
 
 
 def build_frequent_product_pairs(order_items: DataFrame, min_orders: int = 2) -> DataFrame:
-    pairs_in = baskets(distinct_rows(order_items))
+    """Pairs of products in at least `min_orders` baskets, with support,
+    confidence and lift.
+
+    Baskets are distinct (order, product) rows, so repeated item rows count
+    once without deduplicating whole rows. One aggregate gives both the
+    number of baskets and the largest basket, which decides whether any
+    basket needs the heavy path of the pair counter.
+    """
+    pairs_in = baskets(order_items)
+    stats = (pairs_in.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
+             .agg(F.count(F.lit(1)).alias("baskets"), F.max("size").alias("largest")).first())
+    baskets_total = float(stats["baskets"])
     product_orders = pairs_in.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = product_orders.where(F.col("n") >= min_orders)
     kept = pairs_in.join(frequent.select("product_id"), "product_id", "left_semi")
-    together = (co_occurrence_counts(kept, "order_id", "product_id", min_orders)
+    together = (co_occurrence_counts(kept, "order_id", "product_id", min_orders,
+                                     largest=stats["largest"] or 0)
                 .withColumnRenamed("together", "orders_together"))
     n_a = frequent.select(F.col("product_id").alias("a"), F.col("n").alias("n_a"))
     n_b = frequent.select(F.col("product_id").alias("b"), F.col("n").alias("n_b"))
-    baskets_total = pairs_in.select("order_id").distinct().agg(
-        F.count(F.lit(1)).cast("double")).scalar()
     support = F.col("orders_together") / baskets_total
     return (together.join(n_a, "a", "inner").join(n_b, "b", "inner")
             .select(F.col("a").alias("product_a"), F.col("b").alias("product_b"),
@@ -50,7 +60,7 @@ def build_category_cross_sell(order_items: DataFrame, products: DataFrame) -> Da
                   .select("product_id", "product_category_name"))
     order_categories = (order_items.select("order_id", "product_id")
                         .join(categories, "product_id", "inner")
-                        .select("order_id", "product_category_name").distinct())
+                        .select("order_id", "product_category_name"))
     return set_pair_counts(order_categories, "order_id", "product_category_name").select(
         F.col("a").alias("category_a"), F.col("b").alias("category_b"),
         F.col("together").alias("orders"))
