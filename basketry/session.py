@@ -24,6 +24,27 @@ DEFAULT_CONF = {
 }
 
 
+# Streaming state (seen order ids, running group totals) grows with the
+# number of keys and must survive restarts. RocksDB keeps it on executor
+# disk instead of the JVM heap, and changelog checkpointing uploads only each
+# batch's changes to the checkpoint folder.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+DEFAULT_CONF.update(STREAMING_CONF)
+
+
+def prepare_streaming(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session chose a provider
+    other than Spark's default in-memory one."""
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        for key, value in STREAMING_CONF.items():
+            spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, app_name: str = "basketry",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for."""

@@ -19,7 +19,7 @@ from basketry.operators.rollup import item_rollup
 from basketry.plans.drop_files import ORDER_COLUMNS, merge_orders
 from basketry.schemas import (FEED_LINES, ITEM_GROUP_KEY, MONEY_SUM, ORDER_HEADERS,
                               ORDER_ITEMS, struct)
-from basketry.session import work_dir
+from basketry.session import prepare_streaming, work_dir
 from basketry.sources import drop_files as drops
 from basketry.streaming.changelog import batch_writer, latest_per_key, read_batches
 
@@ -51,6 +51,7 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 def _start(df: DataFrame, checkpoint: str, once: bool, mode: str = "update",
            batch_fn=None, sink_path: str | None = None) -> StreamingQuery:
+    prepare_streaming(df.sparkSession)
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     if batch_fn is not None:

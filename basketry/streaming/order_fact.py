@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.plans.daily_run import run_date
 from basketry.plans.order_fact import build_order_fact
 from basketry.schemas import ORDER_FACT, TABLE_SCHEMAS
-from basketry.session import work_dir
+from basketry.session import prepare_streaming, work_dir
 from basketry.sources.tables import OrderTables
 from basketry.streaming.changelog import BATCH, with_batch
 from basketry.streaming.jobs import run_to_end, table_source
@@ -93,6 +93,7 @@ def start_order_fact_stream(spark: SparkSession, sources: dict[str, str], root:
                             load_date: dt.date | str, once: bool = True) -> StreamingQuery:
     """Start the stream; `sources` maps each of the seven tables to a folder
     or glob of Parquet files."""
+    prepare_streaming(spark)
     writer = (tagged_streams(spark, sources).writeStream
               .option("checkpointLocation", f"{root}/checkpoint")
               .foreachBatch(_batch_fn(root, load_date)))
