@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.text import NAME_STRIP_CHARS, clean_split, strip_chars
 from basketry.plans.order_fact import build_order_fact
+from basketry.session import checkpointed
 from basketry.sources import drop_files as drops
 from basketry.sources.tables import OrderTables, read_table
 
@@ -73,8 +74,12 @@ def drop_order_fact(feed_lines: DataFrame, drop_date: dt.date | str) -> DataFram
 
     Orders take their latest version; other feeds count identical records
     once. The characters ' ( ) [ ] are removed from city and category names.
+
+    The valid records are parsed once and checkpointed: all seven feeds are
+    cut from that copy, where reading each feed from the plan would repeat
+    the whole parse seven times.
     """
-    records = drops.good_records(until(feed_lines, drop_date))
+    records = checkpointed(drops.good_records(until(feed_lines, drop_date)))
 
     def feed(name: str) -> DataFrame:
         return drops.typed_feed(records, name).drop("file_name", "line_no", "drop_date")
