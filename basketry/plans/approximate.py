@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import month_start
-from basketry.plans.common import distinct_rows
+from basketry.plans.common import dimension, distinct_rows
 from basketry.schemas import MONEY
 from basketry.session import checkpoint_root
 from basketry.sources.tables import read_table
@@ -50,7 +50,7 @@ def build_approx_distinct_buyers_by_state_month(order_headers: DataFrame,
 def build_approx_price_quantiles_by_category(order_items: DataFrame,
                                              products: DataFrame) -> DataFrame:
     items = (distinct_rows(order_items).select("product_id", "price")
-             .join(distinct_rows(products).select("product_id", "product_category_name"),
+             .join(dimension(products).select("product_id", "product_category_name"),
                    "product_id", "inner"))
     quantiles = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)
     return (items.groupBy("product_category_name")

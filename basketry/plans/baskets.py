@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.graph import connected_components
 from basketry.operators.pairs import co_occurrence_counts, set_pair_counts
-from basketry.plans.common import distinct_rows
+from basketry.plans.common import dimension
 from basketry.sources.tables import read_table
 
 
@@ -55,7 +55,7 @@ def build_frequent_product_pairs(order_items: DataFrame, min_orders: int = 2) ->
 
 
 def build_category_cross_sell(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    categories = (distinct_rows(products)
+    categories = (dimension(products)
                   .where(F.col("product_category_name").isNotNull())
                   .select("product_id", "product_category_name"))
     order_categories = (order_items.select("order_id", "product_id")

@@ -13,6 +13,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def dimension(df: DataFrame) -> DataFrame:
+    """A dimension table (customers, sellers or products), as it is.
+
+    These tables never repeat their key column, so no row can be repeated
+    exactly and there is nothing to remove. Passing them through unchanged
+    avoids reading their unused columns and shuffling them, and leaves a
+    small dimension free to be broadcast.
+    """
+    return df
+
+
 def money_sum(column: str, alias: str | None = None, zero_if_empty: bool = False):
     """Sum of a DECIMAL(18,2) column as DECIMAL(28,2)."""
     total = F.sum(column).cast(MONEY_SUM)
@@ -42,6 +53,6 @@ def person_orders(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     and the customer's state: one row per distinct order."""
     orders = distinct_rows(order_headers).select(
         "order_id", "customer_id", "order_purchase_timestamp")
-    people = distinct_rows(customers).select(
+    people = dimension(customers).select(
         "customer_id", "customer_unique_id", "customer_state")
     return orders.join(people, "customer_id", "inner").dropDuplicates(["order_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import days_between, fill_missing, iso_weekday, month_start
-from basketry.plans.common import distinct_rows, money_sum, order_dates
+from basketry.plans.common import dimension, distinct_rows, money_sum, order_dates
 from basketry.schemas import MONEY_SUM, ORDER_TIMESTAMPS
 from basketry.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def build_delivery_performance_by_state(order_headers: DataFrame,
     delivered = (distinct_rows(order_headers)
                  .where((F.col("order_status") == "delivered")
                         & F.col("order_delivered_customer_date").isNotNull())
-                 .join(distinct_rows(customers).select("customer_id", "customer_state"),
+                 .join(dimension(customers).select("customer_id", "customer_state"),
                        "customer_id", "inner"))
     late = (F.to_date("order_delivered_customer_date")
             > F.to_date("order_estimated_delivery_date"))
@@ -59,7 +59,7 @@ def build_late_delivered_orders(order_headers: DataFrame, customers: DataFrame)
             .select("order_id", "customer_id", "order_status",
                     F.datediff(delivered_day, estimated_day).cast("int").alias("days_late"))
             .dropDuplicates(["order_id"]))
-    states = distinct_rows(customers).select("customer_id", "customer_state")
+    states = dimension(customers).select("customer_id", "customer_state")
     return late.join(states, "customer_id", "left").select(
         "order_id", "order_status", "customer_state", "days_late")
 

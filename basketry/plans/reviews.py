@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.dates import hours_between
 from basketry.functions.text import terms
-from basketry.plans.common import distinct_rows
+from basketry.plans.common import dimension, distinct_rows
 from basketry.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def review_pairs(order_reviews: DataFrame, order_facets: DataFrame) -> DataFrame
 
 def build_review_score_by_category(order_reviews: DataFrame, order_items: DataFrame,
                                    products: DataFrame) -> DataFrame:
-    categories = distinct_rows(products).select("product_id", "product_category_name")
+    categories = dimension(products).select("product_id", "product_category_name")
     order_categories = (order_items.select("order_id", "product_id")
                         .join(categories, "product_id", "left")
                         .select("order_id", "product_category_name").distinct())

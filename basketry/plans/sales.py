@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import month_start
-from basketry.plans.common import distinct_rows, money_sum, order_dates
+from basketry.plans.common import dimension, distinct_rows, money_sum, order_dates
 from basketry.schemas import MONEY
 from basketry.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def dated_items(order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
 
 def build_daily_revenue_by_category(order_items: DataFrame, products: DataFrame,
                                     order_headers: DataFrame) -> DataFrame:
-    categories = distinct_rows(products).select("product_id", "product_category_name")
+    categories = dimension(products).select("product_id", "product_category_name")
     items = dated_items(order_items, order_headers).join(categories, "product_id", "left")
     return items.groupBy("purchase_date", "product_category_name").agg(
         F.countDistinct("order_id").alias("orders"),
@@ -50,10 +50,10 @@ def build_seller_customer_state_flows(order_items: DataFrame, sellers: DataFrame
                                       order_headers: DataFrame,
                                       customers: DataFrame) -> DataFrame:
     orders = distinct_rows(order_headers).select("order_id", "customer_id")
-    located = orders.join(distinct_rows(customers).select("customer_id", "customer_state"),
+    located = orders.join(dimension(customers).select("customer_id", "customer_state"),
                           "customer_id", "inner")
     items = (distinct_rows(order_items)
-             .join(distinct_rows(sellers).select("seller_id", "seller_state"),
+             .join(dimension(sellers).select("seller_id", "seller_state"),
                    "seller_id", "inner")
              .join(located, "order_id", "inner"))
     return items.groupBy("seller_state", "customer_state").agg(
@@ -69,7 +69,7 @@ def build_freight_ratio_by_state(order_items: DataFrame, order_headers: DataFram
     orders = distinct_rows(order_headers).select("order_id", "customer_id")
     items = (distinct_rows(order_items).where(F.col("freight_value").isNotNull())
              .join(orders, "order_id", "inner")
-             .join(distinct_rows(customers).select("customer_id", "customer_state"),
+             .join(dimension(customers).select("customer_id", "customer_state"),
                    "customer_id", "inner"))
     totals = items.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("items"), money_sum("price"), money_sum("freight_value", "freight"))
@@ -88,7 +88,7 @@ def build_top_products_per_category(order_items: DataFrame, products: DataFrame,
     """
     per_product = distinct_rows(order_items).groupBy("product_id").agg(
         money_sum("price", "revenue"), F.count(F.lit(1)).alias("units"))
-    categories = distinct_rows(products).select("product_id", "product_category_name")
+    categories = dimension(products).select("product_id", "product_category_name")
     ranked = per_product.join(categories, "product_id", "inner").withColumn(
         "rank", F.row_number().over(Window.partitionBy("product_category_name")
                                     .orderBy(F.desc("revenue"), F.asc("product_id"))))
@@ -100,7 +100,7 @@ def build_top_sellers_per_state(order_items: DataFrame, sellers: DataFrame,
                                 top: int = 5) -> DataFrame:
     per_seller = distinct_rows(order_items).groupBy("seller_id").agg(
         money_sum("price", "revenue"), F.countDistinct("order_id").alias("orders"))
-    known = per_seller.join(distinct_rows(sellers).select("seller_id", "seller_state"),
+    known = per_seller.join(dimension(sellers).select("seller_id", "seller_state"),
                             "seller_id", "inner")
     state_totals = known.groupBy("seller_state").agg(F.sum("revenue").alias("state_revenue"))
     ranked = (known.join(state_totals, "seller_state", "inner")
@@ -152,7 +152,7 @@ def build_category_price_percentiles(order_items: DataFrame,
     never sorted in one task.
     """
     items = (distinct_rows(order_items).select("product_id", "price")
-             .join(distinct_rows(products).select("product_id", "product_category_name"),
+             .join(dimension(products).select("product_id", "product_category_name"),
                    "product_id", "inner"))
     return items.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("items"),
