@@ -8,8 +8,26 @@ from pyspark.sql import functions as F
 from basketry.schemas import MONEY_SUM
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows with exact repeats removed (all columns equal, nulls equal)."""
+# Columns on which repeated rows of each fact table agree: two rows equal on
+# these are copies of each other.
+COPY_KEYS = {
+    "order_headers": ["order_id"],
+    "order_items": ["order_id", "order_item_id"],
+    "order_payments": ["order_id", "payment_sequential"],
+    "order_reviews": ["order_id", "review_id"],
+}
+
+
+def distinct_rows(df: DataFrame, table: str | None = None) -> DataFrame:
+    """Rows with exact repeats removed.
+
+    Given `table`, one of the fact tables, repeats are found by its copy
+    key, which removes the same rows as comparing whole rows, but lets Spark
+    read and shuffle only the key and the columns the caller uses. Without
+    it, whole rows are compared (all columns equal, nulls equal).
+    """
+    if table is not None:
+        return df.dropDuplicates(COPY_KEYS[table])
     return df.dropDuplicates()
 
 
@@ -34,15 +52,14 @@ def money_sum(column: str, alias: str | None = None, zero_if_empty: bool = False
 
 def order_dates(order_headers: DataFrame) -> DataFrame:
     """(order_id, order_purchase_timestamp) of distinct order rows."""
-    return (distinct_rows(order_headers)
-            .select("order_id", "order_purchase_timestamp")
-            .dropDuplicates(["order_id", "order_purchase_timestamp"]))
+    return (distinct_rows(order_headers, "order_headers")
+            .select("order_id", "order_purchase_timestamp"))
 
 
 def order_values(order_items: DataFrame) -> DataFrame:
     """Per order: sum of price plus freight (null freight as 0) over the
     distinct item rows."""
-    items = distinct_rows(order_items)
+    items = distinct_rows(order_items, "order_items")
     return items.groupBy("order_id").agg(
         F.sum(F.col("price") + F.coalesce("freight_value", F.lit(0)))
         .cast(MONEY_SUM).alias("order_value"))
@@ -51,7 +68,7 @@ def order_values(order_items: DataFrame) -> DataFrame:
 def person_orders(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order of a known customer with the person (customer_unique_id)
     and the customer's state: one row per distinct order."""
-    orders = distinct_rows(order_headers).select(
+    orders = distinct_rows(order_headers, "order_headers").select(
         "order_id", "customer_id", "order_purchase_timestamp")
     people = dimension(customers).select(
         "customer_id", "customer_unique_id", "customer_state")

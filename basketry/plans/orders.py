@@ -14,7 +14,7 @@ from basketry.sources.tables import read_table
 
 
 def build_orders_by_weekday_hour(order_headers: DataFrame) -> DataFrame:
-    orders = distinct_rows(order_headers)
+    orders = distinct_rows(order_headers, "order_headers")
     return orders.groupBy(
         iso_weekday("order_purchase_timestamp").alias("weekday"),
         F.hour("order_purchase_timestamp").alias("hour"),
@@ -22,7 +22,7 @@ def build_orders_by_weekday_hour(order_headers: DataFrame) -> DataFrame:
 
 
 def build_order_status_funnel(order_headers: DataFrame) -> DataFrame:
-    orders = distinct_rows(order_headers)
+    orders = distinct_rows(order_headers, "order_headers")
     return orders.groupBy(month_start("order_purchase_timestamp").alias("month"),
                           "order_status").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -33,7 +33,7 @@ def build_order_status_funnel(order_headers: DataFrame) -> DataFrame:
 
 def build_delivery_performance_by_state(order_headers: DataFrame,
                                         customers: DataFrame) -> DataFrame:
-    delivered = (distinct_rows(order_headers)
+    delivered = (distinct_rows(order_headers, "order_headers")
                  .where((F.col("order_status") == "delivered")
                         & F.col("order_delivered_customer_date").isNotNull())
                  .join(dimension(customers).select("customer_id", "customer_state"),
@@ -53,7 +53,7 @@ def build_delivery_performance_by_state(order_headers: DataFrame,
 def build_late_delivered_orders(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     delivered_day = F.to_date("order_delivered_customer_date")
     estimated_day = F.to_date("order_estimated_delivery_date")
-    late = (distinct_rows(order_headers)
+    late = (distinct_rows(order_headers, "order_headers")
             .where(F.col("order_delivered_customer_date").isNotNull()
                    & (delivered_day > estimated_day))
             .select("order_id", "customer_id", "order_status",
@@ -66,7 +66,7 @@ def build_late_delivered_orders(order_headers: DataFrame, customers: DataFrame)
 
 def build_shipping_limit_breaches_by_seller(order_items: DataFrame,
                                             order_headers: DataFrame) -> DataFrame:
-    carried = (distinct_rows(order_headers)
+    carried = (distinct_rows(order_headers, "order_headers")
                .where(F.col("order_delivered_carrier_date").isNotNull())
                .select("order_id", "order_delivered_carrier_date")
                .dropDuplicates(["order_id"]))
@@ -81,7 +81,7 @@ def build_shipping_limit_breaches_by_seller(order_items: DataFrame,
 
 
 def build_installment_profile(order_payments: DataFrame) -> DataFrame:
-    cards = distinct_rows(order_payments).where(F.col("payment_type") == "credit_card")
+    cards = distinct_rows(order_payments, "order_payments").where(F.col("payment_type") == "credit_card")
     return cards.groupBy("payment_installments").agg(
         F.count(F.lit(1)).alias("payments"),
         F.countDistinct("order_id").alias("orders"),
@@ -91,7 +91,7 @@ def build_installment_profile(order_payments: DataFrame) -> DataFrame:
 
 def build_payment_mix_monthly(order_payments: DataFrame,
                               order_headers: DataFrame) -> DataFrame:
-    payments = distinct_rows(order_payments).join(order_dates(order_headers),
+    payments = distinct_rows(order_payments, "order_payments").join(order_dates(order_headers),
                                                   "order_id", "inner")
     return payments.groupBy(month_start("order_purchase_timestamp").alias("month"),
                             "payment_type").agg(
@@ -103,11 +103,11 @@ def build_payment_mix_monthly(order_payments: DataFrame,
 
 def build_order_payment_reconciliation(order_headers: DataFrame, order_items: DataFrame,
                                        order_payments: DataFrame) -> DataFrame:
-    orders = distinct_rows(order_headers).select("order_id").distinct()
-    items = distinct_rows(order_items).groupBy("order_id").agg(
+    orders = distinct_rows(order_headers, "order_headers").select("order_id").distinct()
+    items = distinct_rows(order_items, "order_items").groupBy("order_id").agg(
         (F.sum("price") + F.sum(F.coalesce("freight_value", F.lit(0))))
         .cast(MONEY_SUM).alias("items_total"))
-    paid = distinct_rows(order_payments).groupBy("order_id").agg(
+    paid = distinct_rows(order_payments, "order_payments").groupBy("order_id").agg(
         money_sum("payment_value", "paid_total"))
     joined = orders.join(items, "order_id", "left").join(paid, "order_id", "left")
     difference = (F.col("paid_total") - F.col("items_total")).cast(MONEY_SUM)

@@ -14,7 +14,7 @@ from basketry.sources.tables import read_table
 
 def scored_reviews(order_reviews: DataFrame) -> DataFrame:
     """Distinct review rows with a score."""
-    return distinct_rows(order_reviews).where(F.col("review_score").isNotNull())
+    return distinct_rows(order_reviews, "order_reviews").where(F.col("review_score").isNotNull())
 
 
 def build_review_response_times(order_reviews: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def build_review_text_terms(order_reviews: DataFrame) -> DataFrame:
     Distinct review rows are identified by (order_id, review_id), which the
     data promises is unique once exact repeats are gone.
     """
-    texts = (distinct_rows(order_reviews)
+    texts = (distinct_rows(order_reviews, "order_reviews")
              .where(F.col("review_comment_message").isNotNull())
              .select("order_id", "review_id",
                      F.explode(terms("review_comment_message")).alias("term")))
