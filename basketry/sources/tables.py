@@ -1,7 +1,9 @@
-"""Read the order tables from a folder of Parquet files.
+"""Read the order tables from a folder of Parquet files, or from CSV files.
 
-Each table is `<base>/<name>.parquet`, read with its declared schema so
-Parquet column pruning and filter pushdown apply and no schema is inferred.
+Each Parquet table is `<base>/<name>.parquet`, read with its declared schema
+so Parquet column pruning and filter pushdown apply and no schema is
+inferred. CSV files are read with the same declared schemas (see
+`OrderTables.from_csv`).
 """
 
 from __future__ import annotations
@@ -24,6 +26,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+# Options of the CSV inputs: RFC 4180 quoting, fixed timestamp format, and
+# a failure rather than a silent null for a value that does not convert.
+CSV_INPUT_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "emptyValue": "",
+    "nullValue": "",
+    "encoding": "UTF-8",
+}
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one order table from CSV with its declared schema."""
+    if name not in TABLE_SCHEMAS:
+        raise ValueError(f"unknown table {name!r}")
+    return spark.read.schema(TABLE_SCHEMAS[name]).options(**CSV_INPUT_OPTIONS).csv(path)
+
+
 @dataclass(frozen=True)
 class OrderTables:
     """The seven marketplace tables one order fact is built from."""
@@ -50,6 +75,23 @@ class OrderTables:
         return cls(**{n: spark.read.schema(TABLE_SCHEMAS[n]).parquet(paths[n])
                       for n in cls.__dataclass_fields__})
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, paths: dict[str, str]) -> "OrderTables":
+        """Read the seven tables from CSV files (a file, folder or glob each).
+
+        Each file has one header line, which is skipped; columns are bound
+        by position to the declared schema and converted to its types, and
+        a value that does not convert fails the read. Quoted fields may hold
+        commas, doubled quotes and line breaks (review comments do), so the
+        files are parsed as whole files: keep each one moderate in size and
+        split a large table over several files.
+        """
+        missing = [n for n in cls.__dataclass_fields__ if not paths.get(n)]
+        if missing:
+            raise ValueError(f"missing input paths: {', '.join(missing)}")
+        return cls(**{n: read_csv_table(spark, paths[n], n)
+                      for n in cls.__dataclass_fields__})
+
     def distinct(self) -> "OrderTables":
         """The same tables with exactly repeated rows removed."""
         return OrderTables(**{n: getattr(self, n).dropDuplicates()
