@@ -180,6 +180,17 @@ def order_fact_from_drop_files(spark: SparkSession, base_dir: str,
     return drop_order_fact(feed_lines, drop_date)
 
 
+def order_fact_from_drop_folder(spark: SparkSession, root: str,
+                                drop_date: dt.date | str | None = None) -> DataFrame:
+    """The order fact from drop files on disk, laid out as
+    `<root>/<feed>/<yyyy-MM-dd>/<name>.csv`, up to `drop_date` (default:
+    the newest drop)."""
+    feed_lines = drops.read_drop_files(spark, root)
+    if drop_date is None:
+        drop_date = latest_drop_date(feed_lines)
+    return drop_order_fact(feed_lines, drop_date)
+
+
 # Reference SQL over the tables as views.
 
 DROP_DATA_LINES_SQL = """

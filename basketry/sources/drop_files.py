@@ -19,12 +19,13 @@ Everything runs as DataFrame operations:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.schemas import (CUSTOMERS, ORDER_HEADERS, ORDER_ITEMS, ORDER_PAYMENTS,
                               ORDER_REVIEWS, PRODUCTS, SELLERS)
+from basketry.session import checkpointed
 
 # Lines per block of the two-level prefix sums.
 BLOCK_LINES = 1 << 16
@@ -61,6 +62,48 @@ CHECKED_NUMBERS: dict[str, dict[str, str]] = {
 }
 
 
+# The last three path segments of a drop file: feed, drop date, file name.
+DROP_PATH = r"([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)$"
+
+
+def read_drop_files(spark: SparkSession, root: str, name_prefix: str | None = None) -> DataFrame:
+    """The drop files under `root`, laid out as
+    `<root>/<feed>/<yyyy-MM-dd>/<name>.csv`, as one row per physical line:
+    file_name, line_no (1-based within the file), feed, drop_date, line.
+
+    `file_name` is `<name_prefix><feed>/<date>/<name>`, the prefix defaulting
+    to the root folder's own name and a slash. Lines split on LF only, so a
+    CR before it stays on the line, as it was written; a UTF-8 byte-order
+    mark at the start of a file is dropped by the reader.
+
+    Line numbers come without reading any file in one task. Spark reads a
+    large file as several splits, each in order. Every line gets the start
+    of its split and an id that increases along the split; one row per
+    split then yields the offset of each split in its file, and a line's
+    number is its split's offset plus its place in the split. The lines
+    with their ids are checkpointed first, so both uses see the same ids.
+    """
+    prefix = name_prefix if name_prefix is not None else root.rstrip("/").rsplit("/", 1)[-1] + "/"
+    path = F.col("_metadata.file_path")
+    lines = checkpointed(
+        spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/*/*/*.csv")
+        .select(F.col("value").alias("line"), path.alias("_path"),
+                F.col("_metadata.file_block_start").alias("_start"),
+                F.monotonically_increasing_id().alias("_id")))
+    splits = (lines.groupBy("_path", "_start")
+              .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows")))
+    earlier = (Window.partitionBy("_path").orderBy("_start")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    return (lines.join(offsets, ["_path", "_start"], "inner")
+            .select(F.concat(F.lit(prefix), F.regexp_extract("_path", DROP_PATH, 0))
+                    .alias("file_name"),
+                    (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+                    F.regexp_extract("_path", DROP_PATH, 1).alias("feed"),
+                    F.regexp_extract("_path", DROP_PATH, 2).cast("date").alias("drop_date"),
+                    "line"))
+
+
 def physical_lines(feed_lines: DataFrame) -> DataFrame:
     """Lines with a trailing carriage return removed, and the byte-order mark
     removed from the start of each file."""
