@@ -13,6 +13,15 @@ Readers take each order's rows from the newest batch that touched it. Rows
 only ever arrive, so an order's newest rebuild is complete: a row that came
 late is never lost (its order is rebuilt) and none is emitted twice (older
 rebuilds of the order are superseded).
+
+Rows of the four order tables are stored with a bucket number, a hash of
+order_id, and sorted by it inside each file, so every Parquet row group
+covers a narrow range of buckets. A rebuild lists the buckets of its touched
+orders (at most ORDER_BUCKETS numbers reach the driver) and filters on them;
+the scan skips row groups whose bucket range misses them, so a batch
+touching few orders reads a matching share of large history files. Orders touched
+through a new customer, seller or product are found by scanning stored
+headers or items, which is done only when the batch carries such rows.
 """
 
 from __future__ import annotations
@@ -21,6 +30,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.plans.daily_run import run_date
@@ -32,7 +42,15 @@ from basketry.streaming.changelog import BATCH, with_batch
 from basketry.streaming.jobs import run_to_end, table_source
 
 TABLES = list(OrderTables.__dataclass_fields__)
+ORDER_TABLES = ["order_headers", "order_items", "order_payments", "order_reviews"]
 TAG = "_table"
+BUCKET = "order_bucket"
+ORDER_BUCKETS = 256
+
+
+def order_bucket(order_id: str = "order_id"):
+    """The storage bucket of an order: a hash of its id."""
+    return F.pmod(F.xxhash64(F.col(order_id)), F.lit(ORDER_BUCKETS)).cast("int")
 
 
 def tagged_streams(spark: SparkSession, sources: dict[str, str]) -> DataFrame:
@@ -45,45 +63,65 @@ def tagged_streams(spark: SparkSession, sources: dict[str, str]) -> DataFrame:
     return streams
 
 
-def _stored(spark: SparkSession, root: str, name: str, upto: int) -> DataFrame:
-    schema = with_batch(TABLE_SCHEMAS[name])
-    return (spark.read.schema(schema).parquet(f"{root}/raw/{name}")
-            .where(F.col(BATCH) <= upto).drop(BATCH))
+def stored_schema(name: str) -> T.StructType:
+    """A table's columns as stored: order tables carry their bucket."""
+    schema = T.StructType(list(TABLE_SCHEMAS[name].fields))
+    return schema.add(BUCKET, T.IntegerType()) if name in ORDER_TABLES else schema
+
+
+def _stored(spark: SparkSession, root: str, name: str, upto: int,
+            buckets: list[int] | None = None) -> DataFrame:
+    """Rows of one table stored by batches up to `upto`; for an order table,
+    only those in `buckets` when given (row groups outside them are
+    skipped)."""
+    rows = spark.read.schema(with_batch(stored_schema(name))).parquet(f"{root}/raw/{name}").where(F.col(BATCH) <= upto)
+    if buckets is not None and name in ORDER_TABLES:
+        rows = rows.where(F.col(BUCKET).isin(buckets))
+    return rows.select(*TABLE_SCHEMAS[name].fieldNames())
+
+
+def _has_rows(df: DataFrame) -> bool:
+    return df.limit(1).count() > 0
 
 
 def _batch_fn(root: str, load_date: dt.date | str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         for name in TABLES:
-            (batch.where(F.col(TAG) == name).select(*TABLE_SCHEMAS[name].fieldNames())
-             .write.mode("overwrite").parquet(f"{root}/raw/{name}/{BATCH}={batch_id}"))
-        new = {n: spark.read.schema(TABLE_SCHEMAS[n]).parquet(f"{root}/raw/{n}/{BATCH}={batch_id}")
-               for n in TABLES}
-        stored = {n: _stored(spark, root, n, batch_id) for n in TABLES}
-        headers, items = stored["order_headers"], stored["order_items"]
+            rows = batch.where(F.col(TAG) == name).select(*TABLE_SCHEMAS[name].fieldNames())
+            if name in ORDER_TABLES:
+                rows = rows.withColumn(BUCKET, order_bucket()).sortWithinPartitions(BUCKET)
+            rows.write.mode("overwrite").parquet(f"{root}/raw/{name}/{BATCH}={batch_id}")
+        new = {n: spark.read.schema(stored_schema(n)).parquet(f"{root}/raw/{n}/{BATCH}={batch_id}")
+               .select(*TABLE_SCHEMAS[n].fieldNames()) for n in TABLES}
         touched = (new["order_headers"].select("order_id")
                    .unionByName(new["order_items"].select("order_id"))
                    .unionByName(new["order_payments"].select("order_id"))
-                   .unionByName(new["order_reviews"].select("order_id"))
-                   .unionByName(headers.join(new["customers"].select("customer_id"),
-                                             "customer_id", "left_semi").select("order_id"))
-                   .unionByName(items.join(new["sellers"].select("seller_id"),
-                                           "seller_id", "left_semi").select("order_id"))
-                   .unionByName(items.join(new["products"].select("product_id"),
-                                           "product_id", "left_semi").select("order_id"))
-                   .where(F.col("order_id").isNotNull()).distinct())
+                   .unionByName(new["order_reviews"].select("order_id")))
+        lookups = [("customers", "customer_id", "order_headers"),
+                   ("sellers", "seller_id", "order_items"),
+                   ("products", "product_id", "order_items")]
+        for dim, key, table in lookups:
+            if _has_rows(new[dim]):
+                history = _stored(spark, root, table, batch_id)
+                touched = touched.unionByName(
+                    history.join(new[dim].select(key), key, "left_semi").select("order_id"))
+        touched = touched.where(F.col("order_id").isNotNull()).distinct()
         touched.write.mode("overwrite").parquet(f"{root}/touched/{BATCH}={batch_id}")
         ids = spark.read.parquet(f"{root}/touched/{BATCH}={batch_id}")
+        buckets = [r[0] for r in ids.select(order_bucket().alias("b")).distinct().collect()]
 
-        def only_touched(df: DataFrame) -> DataFrame:
-            return df.join(ids, "order_id", "left_semi")
+        def only_touched(name: str) -> DataFrame:
+            return _stored(spark, root, name, batch_id, buckets).join(ids, "order_id", "left_semi")
 
         tables = OrderTables(
-            order_headers=only_touched(headers), order_items=only_touched(items),
-            order_payments=only_touched(stored["order_payments"]),
-            order_reviews=only_touched(stored["order_reviews"]),
-            customers=stored["customers"], sellers=stored["sellers"],
-            products=stored["products"])
+            order_headers=only_touched("order_headers"),
+            order_items=only_touched("order_items"),
+            order_payments=only_touched("order_payments"),
+            order_reviews=only_touched("order_reviews"),
+            customers=_stored(spark, root, "customers", batch_id),
+            sellers=_stored(spark, root, "sellers", batch_id),
+            products=_stored(spark, root, "products", batch_id))
         (build_order_fact(tables, load_date).write.mode("overwrite")
          .parquet(f"{root}/fact/{BATCH}={batch_id}"))
     return process
