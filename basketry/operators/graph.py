@@ -30,17 +30,19 @@ def connected_components(memberships: DataFrame, group: str, item: str,
         item_min = (links.join(group_min, group, "inner")
                     .groupBy(item).agg(F.min("group_label").alias("seen")))
         stepped = (labels.join(item_min, item, "left")
-                   .select(item, F.least("label", F.coalesce("seen", "label")).alias("label")))
+                   .select(item, F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("seen", "label")).alias("label")))
         jumped = (stepped.alias("s")
                   .join(stepped.select(F.col(item).alias("via"),
                                        F.col("label").alias("via_label")),
                         F.col("s.label") == F.col("via"), "left")
-                  .select(F.col(f"s.{item}").alias(item),
+                  .select(F.col(f"s.{item}").alias(item), F.col("s._old").alias("_old"),
                           F.least("s.label", F.coalesce("via_label", "s.label")).alias("label"))
                   .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), item, "inner")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        # The old label rides along, so the test for change reads the
+        # checkpoint instead of joining the rounds again.
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias(size))
