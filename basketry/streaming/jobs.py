@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.operators.rollup import item_rollup
-from basketry.plans.drop_files import ORDER_COLUMNS, merge_orders
+from basketry.plans.drop_files import merge_orders
 from basketry.schemas import (FEED_LINES, ITEM_GROUP_KEY, MONEY_SUM, ORDER_HEADERS,
                               ORDER_ITEMS, struct)
 from basketry.session import prepare_streaming, work_dir
