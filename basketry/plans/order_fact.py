@@ -6,9 +6,11 @@
     order fact  = order side x item side on order_id, stamped with load_date
 
 Every join is inner on exact text and nothing is deduplicated: an order gives
-payments x valid reviews x item groups rows. Items are hash-partitioned by
-order_id once; the rollup (its key contains order_id) and the final join
-both reuse that partitioning, so the largest table is shuffled a single time.
+payments x valid reviews x item groups rows. The item rollup combines rows
+inside each partition before its shuffle on the whole group key, so even an
+order with a vast number of items is spread over many tasks. The final join
+on order_id is then an ordinary shuffle, which adaptive execution can split
+when one order is hot.
 """
 
 from __future__ import annotations
@@ -89,9 +91,14 @@ def build_order_timeline(order_headers: DataFrame, order_reviews: DataFrame) ->
 
 
 def build_order_fact(tables: OrderTables, load_date: dt.date | str | None = None) -> DataFrame:
-    """The 25-column order fact: one row per payment x valid review x item group."""
-    items = build_item_side(tables.order_items, tables.sellers, tables.products,
-                      cluster_by_order=True)
+    """The 25-column order fact: one row per payment x valid review x item group.
+
+    Items are not pre-partitioned by order_id: that would save one shuffle
+    when the dimensions are broadcast, but it sends all rows of an order to
+    one task before any combining, and its partitioning could not be split
+    for a hot order.
+    """
+    items = build_item_side(tables.order_items, tables.sellers, tables.products)
     orders = build_order_side(tables.order_headers, tables.order_reviews,
                         tables.order_payments, tables.customers)
     return project_order_fact(joins.join_orders_items(orders, items),
