@@ -30,8 +30,10 @@ def mix64(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_GAP = np.zeros(256, dtype=bool)
-_GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# Every ASCII character but letters and digits; characters beyond ASCII stay in words.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_CODE = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BYTE_CODE[ord("A"):ord("Z") + 1] = _BYTE_CODE[ord("a"):ord("z") + 1]
 _BASE = 0xD1342543DE82EF95
@@ -61,25 +63,34 @@ def _text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, dtype=np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of every text, and where each text's words begin.
-
-    Null and empty texts have no words. The second array has one entry more
-    than there are texts, so text i owns hashes[offsets[i]:offsets[i + 1]].
-    """
+def word_bounds(texts: pa.Array | pa.ChunkedArray, gaps: np.ndarray = WHITE_SPACE
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes, where each text begins, and where each word begins and ends."""
     data, rows = _text_bytes(texts)
     if len(data) == 0:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(rows), dtype=np.int64)
-    inside = ~_GAP[data]
+        none = np.zeros(0, dtype=np.int64)
+        return data, rows, none, none
+    inside = ~gaps[data]
     before = np.empty(len(data), dtype=bool)
     before[0], before[1:] = False, inside[:-1]
     firsts = rows[:-1][rows[:-1] < len(data)]
     before[firsts] = False
-    starts = np.flatnonzero(inside & ~before)
     after = np.empty(len(data), dtype=bool)
     after[-1], after[:-1] = False, inside[1:]
     after[firsts[firsts > 0] - 1] = False
-    ends = np.flatnonzero(inside & ~after) + 1
+    return data, rows, np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def word_hashes(texts: pa.Array | pa.ChunkedArray,
+                gaps: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of every text, and where each text's words begin.
+
+    `gaps` tells for every byte whether it separates words.
+
+    Null and empty texts have no words. The second array has one entry more
+    than there are texts, so text i owns hashes[offsets[i]:offsets[i + 1]].
+    """
+    data, rows, starts, ends = word_bounds(texts, gaps)
     hashes = np.empty(len(starts), dtype=np.uint64)
     word = 0
     while word < len(starts):
@@ -95,6 +106,18 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return hashes, np.searchsorted(starts, rows)
 
 
+def prefix_hashes(texts: pa.Array | pa.ChunkedArray, size: int,
+                  gaps: np.ndarray = WHITE_SPACE) -> np.ndarray:
+    """Hashes of the first `size` bytes of every word, in the order of `word_hashes`."""
+    data, _, starts, ends = word_bounds(texts, gaps)
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    for place in range(size):
+        at = starts + place
+        code = _BYTE_CODE[data[np.minimum(at, max(len(data) - 1, 0))]]
+        hashes += np.where(at < ends, code, np.uint64(0)) * _PLACES[place]
+    return mix64(hashes)
+
+
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray,
                    width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `width` words, in text order, and each text's offsets.
