@@ -10,8 +10,9 @@ band would grow with the square of a group, so each document is first compared
 with the smallest document of its band, its hub. Documents close to the hub
 are linked through it. The others may still be close to one another: two
 documents as close as the threshold share one of the first few of their
-shingles when both list what the hub lacks before what it has. That leaves few
-pairs, and each is compared in full. Links become groups by union-find.
+shingles when both list what the hub lacks, rarest first, before what it has.
+That leaves few pairs, and each is compared in full. Links become groups by
+union-find.
 
 Documents with equal shingle sets are one class, represented by its smallest
 id, from the start; copies are never compared with each other.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.components import link_components
@@ -103,16 +104,16 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the full shingle sets of texts with their hubs' texts.
 
-    rare_first lists the shingles of a text that can matter to a comparison
-    with another text of the same hub: those that the hub lacks, then those
-    that it has, as many as a text at the threshold may miss, and one more.
+    `own` lists the shingles that the hub lacks, `common` as many of the others
+    as make up, with `own`, the number that a text at the threshold may miss,
+    and one more.
     """
     for batch in small_batches(batches, "text", "hub_text"):
         hubs = np.asarray(batch.column("hub"))
         _, first, which = np.unique(hubs, return_index=True, return_inverse=True)
         hub_values, hub_offsets = shingle_sets(batch.column("hub_text").take(pa.array(first)))
         values, offsets = shingle_sets(batch.column("text"))
-        linked, firsts = [], []
+        linked, lacking, common = [], [], []
         for i, h in enumerate(which):
             own = values[offsets[i]:offsets[i + 1]]
             other = hub_values[hub_offsets[h]:hub_offsets[h + 1]]
@@ -121,11 +122,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shared = int(held.sum())
             linked.append(100 * shared >= PERCENT * (len(own) + len(other) - shared) and shared > 0)
             most = len(own) - -(-PERCENT * len(own) // 100) + 1
-            firsts.append(np.concatenate((own[~held][:most], own[held]))[:most].view(np.int64))
+            lacking.append(own[~held].view(np.int64))
+            common.append(own[held][:max(0, most - len(lacking[-1]))].view(np.int64))
         yield pa.record_batch({
             "id": batch.column("id"), "hub": batch.column("hub"), "linked": pa.array(linked, pa.bool_()),
             "n_shingles": pa.array(np.diff(offsets)),
-            "rare_first": pa.array(firsts, pa.list_(pa.int64()))})
+            "own": pa.array(lacking, pa.list_(pa.int64())), "common": pa.array(common, pa.list_(pa.int64()))})
 
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub"))
     kind = pairs.schema["id"].dataType.simpleString()
     return stored(both.select("id", "hub", "text", "hub_text").mapInArrow(
-        _compare, f"id {kind}, hub {kind}, linked boolean, n_shingles bigint, rare_first array<bigint>"),
+        _compare, f"id {kind}, hub {kind}, linked boolean, n_shingles bigint, own array<bigint>, common array<bigint>"),
         "compared-pairs")
 
 
@@ -175,10 +177,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     groups = stored(link_components(links.toDF("a", "b")), "hub-groups")
     open_hubs = compared.where("not linked").select("hub").distinct()
     listed = (compared.join(open_hubs, "hub", "left_semi").join(groups, "id", "left")
-              .select("hub", "id", "linked", "n_shingles",
-                      F.coalesce("component", "id").alias("component"),
-                      F.posexplode("rare_first").alias("place", "shingle")))
-    listed = stored(listed, "rare-shingles")
+              .select("hub", "id", "linked", "n_shingles", F.coalesce("component", "id").alias("component"),
+                      F.size("own").alias("lacking"), F.posexplode(F.concat("own", "common")).alias("at", "shingle"))
+              .withColumn("in_hub", F.col("at") >= F.col("lacking")).drop("at", "lacking"))
+    listed = stored(listed, "hub-shingles")
+    often = listed.where("not in_hub").groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("often"))
+    rarest = Window.partitionBy("hub", "id").orderBy("in_hub", "often", "shingle")
+    spare = F.expr(f"n_shingles - ({PERCENT} * n_shingles + 99) div 100")
+    listed = stored(listed.join(often, ["hub", "shingle"], "left")
+                    .withColumn("place", F.row_number().over(rarest) - 1).where(F.col("place") <= spare)
+                    .drop("often", "in_hub"), "rare-shingles")
     # Two sets of n and m shingles at the threshold share at least
     # (n + m) * 75 / 175 of them, so one shared shingle stands early in both.
     least = f"(({PERCENT} * (a.n_shingles + b.n_shingles) + {99 + PERCENT}) div {100 + PERCENT})"
