@@ -104,7 +104,7 @@ def importance_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             row, bucket = hashed_ngrams(batch.column("text"))
-            weight = np.bincount(row, ratios.value[bucket], minlength=batch.num_rows)
+            weight = np.bincount(row, ratios.value[bucket], minlength=batch.num_rows).astype(float)
             yield pa.record_batch({"id": batch.column("id"), "log_weight": pa.array(weight)})
 
     kind = texts.schema["id"].dataType.simpleString()
