@@ -49,7 +49,7 @@ def build_approx_distinct_buyers_by_state_month(order_headers: DataFrame,
 
 def build_approx_price_quantiles_by_category(order_items: DataFrame,
                                              products: DataFrame) -> DataFrame:
-    items = (distinct_rows(order_items, "order_items").select("product_id", "price")
+    items = (distinct_rows(order_items, "order_items", ["product_id", "price"])
              .join(dimension(products).select("product_id", "product_category_name"),
                    "product_id", "inner"))
     quantiles = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.schemas import MONEY_SUM
@@ -18,17 +18,19 @@ COPY_KEYS = {
 }
 
 
-def distinct_rows(df: DataFrame, table: str | None = None) -> DataFrame:
-    """Rows with exact repeats removed.
+def distinct_rows(df: DataFrame, table: str, columns: list[str] | None = None,
+                  where: Column | None = None) -> DataFrame:
+    """Rows of one of the fact tables with repeats removed.
 
-    Given `table`, one of the fact tables, repeats are found by its copy
-    key, which removes the same rows as comparing whole rows, but lets Spark
-    read and shuffle only the key and the columns the caller uses. Without
-    it, whole rows are compared (all columns equal, nulls equal).
+    Repeats agree on the table's copy key. Name the `columns` that the caller
+    needs and the filter to apply first: then the filter reaches the Parquet
+    scan and repeats go in a hash aggregate, without a sort. Without columns
+    one row per key is kept whole.
     """
-    if table is not None:
-        return df.dropDuplicates(COPY_KEYS[table])
-    return df.dropDuplicates()
+    rows = df if where is None else df.where(where)
+    if columns is None:
+        return rows.dropDuplicates(COPY_KEYS[table])
+    return rows.select(*dict.fromkeys([*COPY_KEYS[table], *columns])).distinct()
 
 
 def dimension(df: DataFrame) -> DataFrame:
@@ -52,14 +54,13 @@ def money_sum(column: str, alias: str | None = None, zero_if_empty: bool = False
 
 def order_dates(order_headers: DataFrame) -> DataFrame:
     """(order_id, order_purchase_timestamp) of distinct order rows."""
-    return (distinct_rows(order_headers, "order_headers")
-            .select("order_id", "order_purchase_timestamp"))
+    return distinct_rows(order_headers, "order_headers", ["order_purchase_timestamp"])
 
 
 def order_values(order_items: DataFrame) -> DataFrame:
     """Per order: sum of price plus freight (null freight as 0) over the
     distinct item rows."""
-    items = distinct_rows(order_items, "order_items")
+    items = distinct_rows(order_items, "order_items", ["price", "freight_value"])
     return items.groupBy("order_id").agg(
         F.sum(F.col("price") + F.coalesce("freight_value", F.lit(0)))
         .cast(MONEY_SUM).alias("order_value"))
@@ -68,8 +69,8 @@ def order_values(order_items: DataFrame) -> DataFrame:
 def person_orders(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order of a known customer with the person (customer_unique_id)
     and the customer's state: one row per distinct order."""
-    orders = distinct_rows(order_headers, "order_headers").select(
-        "order_id", "customer_id", "order_purchase_timestamp")
+    orders = distinct_rows(order_headers, "order_headers",
+                           ["customer_id", "order_purchase_timestamp"])
     people = dimension(customers).select(
         "customer_id", "customer_unique_id", "customer_state")
-    return orders.join(people, "customer_id", "inner").dropDuplicates(["order_id"])
+    return orders.join(people, "customer_id", "inner")

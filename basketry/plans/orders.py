@@ -14,7 +14,7 @@ from basketry.sources.tables import read_table
 
 
 def build_orders_by_weekday_hour(order_headers: DataFrame) -> DataFrame:
-    orders = distinct_rows(order_headers, "order_headers")
+    orders = distinct_rows(order_headers, "order_headers", ["order_purchase_timestamp"])
     return orders.groupBy(
         iso_weekday("order_purchase_timestamp").alias("weekday"),
         F.hour("order_purchase_timestamp").alias("hour"),
@@ -22,7 +22,7 @@ def build_orders_by_weekday_hour(order_headers: DataFrame) -> DataFrame:
 
 
 def build_order_status_funnel(order_headers: DataFrame) -> DataFrame:
-    orders = distinct_rows(order_headers, "order_headers")
+    orders = distinct_rows(order_headers, "order_headers", ["order_status", *ORDER_TIMESTAMPS])
     return orders.groupBy(month_start("order_purchase_timestamp").alias("month"),
                           "order_status").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -33,9 +33,9 @@ def build_order_status_funnel(order_headers: DataFrame) -> DataFrame:
 
 def build_delivery_performance_by_state(order_headers: DataFrame,
                                         customers: DataFrame) -> DataFrame:
-    delivered = (distinct_rows(order_headers, "order_headers")
-                 .where((F.col("order_status") == "delivered")
-                        & F.col("order_delivered_customer_date").isNotNull())
+    delivered = (distinct_rows(order_headers, "order_headers", ["customer_id", *ORDER_TIMESTAMPS],
+                               where=(F.col("order_status") == "delivered")
+                               & F.col("order_delivered_customer_date").isNotNull())
                  .join(dimension(customers).select("customer_id", "customer_state"),
                        "customer_id", "inner"))
     late = (F.to_date("order_delivered_customer_date")
@@ -53,12 +53,13 @@ def build_delivery_performance_by_state(order_headers: DataFrame,
 def build_late_delivered_orders(order_headers: DataFrame, customers: DataFrame) -> DataFrame:
     delivered_day = F.to_date("order_delivered_customer_date")
     estimated_day = F.to_date("order_estimated_delivery_date")
-    late = (distinct_rows(order_headers, "order_headers")
-            .where(F.col("order_delivered_customer_date").isNotNull()
-                   & (delivered_day > estimated_day))
+    late = (distinct_rows(order_headers, "order_headers",
+                          ["customer_id", "order_status", "order_delivered_customer_date",
+                           "order_estimated_delivery_date"],
+                          where=F.col("order_delivered_customer_date").isNotNull()
+                          & (delivered_day > estimated_day))
             .select("order_id", "customer_id", "order_status",
-                    F.datediff(delivered_day, estimated_day).cast("int").alias("days_late"))
-            .dropDuplicates(["order_id"]))
+                    F.datediff(delivered_day, estimated_day).cast("int").alias("days_late")))
     states = dimension(customers).select("customer_id", "customer_state")
     return late.join(states, "customer_id", "left").select(
         "order_id", "order_status", "customer_state", "days_late")
@@ -66,10 +67,8 @@ def build_late_delivered_orders(order_headers: DataFrame, customers: DataFrame)
 
 def build_shipping_limit_breaches_by_seller(order_items: DataFrame,
                                             order_headers: DataFrame) -> DataFrame:
-    carried = (distinct_rows(order_headers, "order_headers")
-               .where(F.col("order_delivered_carrier_date").isNotNull())
-               .select("order_id", "order_delivered_carrier_date")
-               .dropDuplicates(["order_id"]))
+    carried = distinct_rows(order_headers, "order_headers", ["order_delivered_carrier_date"],
+                            where=F.col("order_delivered_carrier_date").isNotNull())
     groups = (order_items.select("order_id", "seller_id", "shipping_limit_date")
               .dropDuplicates()
               .join(carried, "order_id", "inner"))
@@ -81,7 +80,9 @@ def build_shipping_limit_breaches_by_seller(order_items: DataFrame,
 
 
 def build_installment_profile(order_payments: DataFrame) -> DataFrame:
-    cards = distinct_rows(order_payments, "order_payments").where(F.col("payment_type") == "credit_card")
+    cards = distinct_rows(order_payments, "order_payments",
+                          ["payment_installments", "payment_value"],
+                          where=F.col("payment_type") == "credit_card")
     return cards.groupBy("payment_installments").agg(
         F.count(F.lit(1)).alias("payments"),
         F.countDistinct("order_id").alias("orders"),
@@ -91,8 +92,10 @@ def build_installment_profile(order_payments: DataFrame) -> DataFrame:
 
 def build_payment_mix_monthly(order_payments: DataFrame,
                               order_headers: DataFrame) -> DataFrame:
-    payments = distinct_rows(order_payments, "order_payments").join(order_dates(order_headers),
-                                                  "order_id", "inner")
+    payments = distinct_rows(
+        order_payments, "order_payments",
+        ["payment_type", "payment_installments", "payment_value"],
+    ).join(order_dates(order_headers), "order_id", "inner")
     return payments.groupBy(month_start("order_purchase_timestamp").alias("month"),
                             "payment_type").agg(
         F.count(F.lit(1)).alias("payments"),
@@ -103,11 +106,11 @@ def build_payment_mix_monthly(order_payments: DataFrame,
 
 def build_order_payment_reconciliation(order_headers: DataFrame, order_items: DataFrame,
                                        order_payments: DataFrame) -> DataFrame:
-    orders = distinct_rows(order_headers, "order_headers").select("order_id").distinct()
-    items = distinct_rows(order_items, "order_items").groupBy("order_id").agg(
+    orders = distinct_rows(order_headers, "order_headers", [])
+    items = distinct_rows(order_items, "order_items", ["price", "freight_value"]).groupBy("order_id").agg(
         (F.sum("price") + F.sum(F.coalesce("freight_value", F.lit(0))))
         .cast(MONEY_SUM).alias("items_total"))
-    paid = distinct_rows(order_payments, "order_payments").groupBy("order_id").agg(
+    paid = distinct_rows(order_payments, "order_payments", ["payment_value"]).groupBy("order_id").agg(
         money_sum("payment_value", "paid_total"))
     joined = orders.join(items, "order_id", "left").join(paid, "order_id", "left")
     difference = (F.col("paid_total") - F.col("items_total")).cast(MONEY_SUM)

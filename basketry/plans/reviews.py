@@ -12,15 +12,18 @@ from basketry.plans.common import dimension, distinct_rows
 from basketry.sources.tables import read_table
 
 
-def scored_reviews(order_reviews: DataFrame) -> DataFrame:
-    """Distinct review rows with a score."""
-    return distinct_rows(order_reviews, "order_reviews").where(F.col("review_score").isNotNull())
+def scored_reviews(order_reviews: DataFrame, *columns: str) -> DataFrame:
+    """Distinct review rows with a score, with the given further columns."""
+    return distinct_rows(order_reviews, "order_reviews", ["review_score", *columns],
+                         where=F.col("review_score").isNotNull())
 
 
 def build_review_response_times(order_reviews: DataFrame) -> DataFrame:
     answer_hours = hours_between("review_creation_date", "review_answer_timestamp")
     has_message = F.col("review_comment_message").rlike(r"\S")
-    return scored_reviews(order_reviews).groupBy("review_score").agg(
+    return scored_reviews(
+        order_reviews, "review_comment_message", "review_creation_date", "review_answer_timestamp",
+    ).groupBy("review_score").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count(F.when(has_message, 1)).alias("with_message"),
         F.avg(answer_hours).alias("avg_answer_hours"),
@@ -59,8 +62,8 @@ def build_review_text_terms(order_reviews: DataFrame) -> DataFrame:
     Distinct review rows are identified by (order_id, review_id), which the
     data promises is unique once exact repeats are gone.
     """
-    texts = (distinct_rows(order_reviews, "order_reviews")
-             .where(F.col("review_comment_message").isNotNull())
+    texts = (distinct_rows(order_reviews, "order_reviews", ["review_comment_message"],
+                           where=F.col("review_comment_message").isNotNull())
              .select("order_id", "review_id",
                      F.explode(terms("review_comment_message")).alias("term")))
     per_review = texts.groupBy("order_id", "review_id", "term").agg(

@@ -20,7 +20,8 @@ from basketry.sources.tables import read_table
 
 def dated_items(order_items: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Distinct item rows of known orders with their purchase date."""
-    return (distinct_rows(order_items, "order_items")
+    return (distinct_rows(order_items, "order_items",
+                          ["product_id", "seller_id", "price", "freight_value"])
             .join(order_dates(order_headers), "order_id", "inner")
             .withColumn("purchase_date", F.to_date("order_purchase_timestamp")))
 
@@ -49,10 +50,10 @@ def build_seller_monthly_sales(order_items: DataFrame, order_headers: DataFrame)
 def build_seller_customer_state_flows(order_items: DataFrame, sellers: DataFrame,
                                       order_headers: DataFrame,
                                       customers: DataFrame) -> DataFrame:
-    orders = distinct_rows(order_headers, "order_headers").select("order_id", "customer_id")
+    orders = distinct_rows(order_headers, "order_headers", ["customer_id"])
     located = orders.join(dimension(customers).select("customer_id", "customer_state"),
                           "customer_id", "inner")
-    items = (distinct_rows(order_items, "order_items")
+    items = (distinct_rows(order_items, "order_items", ["seller_id", "price", "freight_value"])
              .join(dimension(sellers).select("seller_id", "seller_state"),
                    "seller_id", "inner")
              .join(located, "order_id", "inner"))
@@ -66,8 +67,9 @@ def build_seller_customer_state_flows(order_items: DataFrame, sellers: DataFrame
 
 def build_freight_ratio_by_state(order_items: DataFrame, order_headers: DataFrame,
                                  customers: DataFrame) -> DataFrame:
-    orders = distinct_rows(order_headers, "order_headers").select("order_id", "customer_id")
-    items = (distinct_rows(order_items, "order_items").where(F.col("freight_value").isNotNull())
+    orders = distinct_rows(order_headers, "order_headers", ["customer_id"])
+    items = (distinct_rows(order_items, "order_items", ["price", "freight_value"],
+                           where=F.col("freight_value").isNotNull())
              .join(orders, "order_id", "inner")
              .join(dimension(customers).select("customer_id", "customer_state"),
                    "customer_id", "inner"))
@@ -86,7 +88,7 @@ def build_top_products_per_category(order_items: DataFrame, products: DataFrame,
     The rank filter lets Spark keep only `top` rows per category in each
     partition before the shuffle, so a large category never moves whole.
     """
-    per_product = distinct_rows(order_items, "order_items").groupBy("product_id").agg(
+    per_product = distinct_rows(order_items, "order_items", ["product_id", "price"]).groupBy("product_id").agg(
         money_sum("price", "revenue"), F.count(F.lit(1)).alias("units"))
     categories = dimension(products).select("product_id", "product_category_name")
     ranked = per_product.join(categories, "product_id", "inner").withColumn(
@@ -98,7 +100,7 @@ def build_top_products_per_category(order_items: DataFrame, products: DataFrame,
 
 def build_top_sellers_per_state(order_items: DataFrame, sellers: DataFrame,
                                 top: int = 5) -> DataFrame:
-    per_seller = distinct_rows(order_items, "order_items").groupBy("seller_id").agg(
+    per_seller = distinct_rows(order_items, "order_items", ["seller_id", "price"]).groupBy("seller_id").agg(
         money_sum("price", "revenue"), F.countDistinct("order_id").alias("orders"))
     known = per_seller.join(dimension(sellers).select("seller_id", "seller_state"),
                             "seller_id", "inner")
@@ -132,7 +134,7 @@ def build_seller_running_revenue(order_items: DataFrame,
 
 
 def build_basket_size_distribution(order_items: DataFrame) -> DataFrame:
-    baskets = distinct_rows(order_items, "order_items").groupBy("order_id").agg(
+    baskets = distinct_rows(order_items, "order_items", ["product_id", "price"]).groupBy("order_id").agg(
         F.countDistinct("product_id").cast("int").alias("distinct_products"),
         F.count(F.lit(1)).alias("units"),
         F.sum("price").alias("value"))
@@ -151,7 +153,7 @@ def build_category_price_percentiles(order_items: DataFrame,
     of each distinct price, merged across partitions, so a large category is
     never sorted in one task.
     """
-    items = (distinct_rows(order_items, "order_items").select("product_id", "price")
+    items = (distinct_rows(order_items, "order_items", ["product_id", "price"])
              .join(dimension(products).select("product_id", "product_category_name"),
                    "product_id", "inner"))
     return items.groupBy("product_category_name").agg(
