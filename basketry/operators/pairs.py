@@ -13,8 +13,7 @@ large group.
   exactly, by joining it with the heavy groups that hold its first item and
   keeping those that also hold its second.
 
-When no group is heavy, which one bounded check over the group sizes
-decides, only the light path runs. The result is exact. The work per light
+The result is exact. The work per light
 group is bounded by `light_max` squared; a heavy group of n items costs n
 membership rows plus the pairs of what it shares with other heavy groups,
 which are results (or candidates for a threshold above two), not every pair
@@ -51,33 +50,16 @@ def light_pair_counts(light: DataFrame, group: str, item: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_light")))
 
 
-def largest_group(memberships: DataFrame, group: str) -> int:
-    """Items in the largest group; one aggregate row reaches the driver."""
-    sizes = memberships.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
-    return sizes.agg(F.max("_size")).first()[0] or 0
-
-
 def co_occurrence_counts(memberships: DataFrame, group: str, item: str,
                          min_groups: int = 2,
-                         light_max: int = LIGHT_GROUP_ITEMS,
-                         largest: int | None = None) -> DataFrame:
+                         light_max: int = LIGHT_GROUP_ITEMS) -> DataFrame:
     """(a, b, together) for every a < b held together by at least
     `min_groups` groups, from distinct (group, item) rows.
 
-    `min_groups` must be at least 2: with 1, every pair of every group is a
-    result, and a heavy group's pairs would have to be listed. `largest`, an
-    upper bound on the items of any group, saves the size check when the
-    caller already knows it.
+    With `min_groups` of 1 every pair of every group is a result, so the
+    pairs of heavy groups are listed too.
     """
-    if min_groups < 2:
-        raise ValueError("min_groups must be at least 2")
     members = memberships.select(group, item)
-    if largest is None:
-        largest = largest_group(members, group)
-    if largest <= light_max:
-        return (light_pair_counts(members, group, item)
-                .where(F.col("_light") >= min_groups)
-                .select("a", "b", F.col("_light").alias("together")))
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
     sized = members.join(sizes, group, "inner")
     light = sized.where(F.col("_size") <= light_max).select(group, item)
@@ -97,6 +79,11 @@ def co_occurrence_counts(memberships: DataFrame, group: str, item: str,
                     .select(F.col(f"x.{item}").alias("a"), F.col(f"y.{item}").alias("b"))
                     .distinct())
 
+    if min_groups < 2:
+        shared_pairs = (heavy.alias("x").join(heavy.alias("y"), group)
+                        .where(F.col(f"x.{item}") < F.col(f"y.{item}"))
+                        .select(F.col(f"x.{item}").alias("a"), F.col(f"y.{item}").alias("b")).distinct())
+
     candidates = light_pairs.select("a", "b").unionByName(shared_pairs).distinct()
     heavy_counts = (candidates
                     .join(heavy.select(F.col(item).alias("a"), F.col(group).alias("_g")), "a", "inner")

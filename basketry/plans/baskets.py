@@ -28,19 +28,14 @@ def build_frequent_product_pairs(order_items: DataFrame, min_orders: int = 2) ->
     confidence and lift.
 
     Baskets are distinct (order, product) rows, so repeated item rows count
-    once without deduplicating whole rows. One aggregate gives both the
-    number of baskets and the largest basket, which decides whether any
-    basket needs the heavy path of the pair counter.
+    once without deduplicating whole rows.
     """
     pairs_in = baskets(order_items)
-    stats = (pairs_in.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
-             .agg(F.count(F.lit(1)).alias("baskets"), F.max("size").alias("largest")).first())
-    baskets_total = float(stats["baskets"])
+    baskets_total = float(pairs_in.select("order_id").distinct().count())
     product_orders = pairs_in.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = product_orders.where(F.col("n") >= min_orders)
     kept = pairs_in.join(frequent.select("product_id"), "product_id", "left_semi")
-    together = (co_occurrence_counts(kept, "order_id", "product_id", min_orders,
-                                     largest=stats["largest"] or 0)
+    together = (co_occurrence_counts(kept, "order_id", "product_id", min_orders)
                 .withColumnRenamed("together", "orders_together"))
     n_a = frequent.select(F.col("product_id").alias("a"), F.col("n").alias("n_a"))
     n_b = frequent.select(F.col("product_id").alias("b"), F.col("n").alias("n_b"))

@@ -39,7 +39,7 @@ def brute_force(rows, min_groups):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("min_groups", [2, 3])
+@pytest.mark.parametrize("min_groups", [1, 2, 3])
 @pytest.mark.parametrize("light_max", [3, 100])
 def test_co_occurrence_matches_brute_force(spark, seed, min_groups, light_max):
     rows = made_up_groups(seed)
@@ -49,12 +49,6 @@ def test_co_occurrence_matches_brute_force(spark, seed, min_groups, light_max):
     assert got == brute_force(rows, min_groups)
 
 
-def test_co_occurrence_refuses_single_group_threshold(spark):
-    df = spark.createDataFrame([("g", "a"), ("g", "b")], "g string, item string")
-    with pytest.raises(ValueError):
-        co_occurrence_counts(df, "g", "item", 1)
-
-
 def test_set_pairs_match_brute_force(spark):
     rows = made_up_groups(3)
     df = spark.createDataFrame(rows, "g string, item string")
