@@ -107,8 +107,9 @@ def _batch_fn(root: str, load_date: dt.date | str):
                 touched = touched.unionByName(
                     history.join(new[dim].select(key), key, "left_semi").select("order_id"))
         touched = touched.where(F.col("order_id").isNotNull()).distinct()
-        touched.write.mode("overwrite").parquet(f"{root}/touched/{BATCH}={batch_id}")
-        ids = spark.read.parquet(f"{root}/touched/{BATCH}={batch_id}")
+        pending = f"{root}/pending/{BATCH}={batch_id}"
+        touched.write.mode("overwrite").parquet(pending)
+        ids = spark.read.schema(touched.schema).parquet(pending)
         buckets = [r[0] for r in ids.select(order_bucket().alias("b")).distinct().collect()]
 
         def only_touched(name: str) -> DataFrame:
@@ -124,6 +125,9 @@ def _batch_fn(root: str, load_date: dt.date | str):
             products=_stored(spark, root, "products", batch_id))
         (build_order_fact(tables, load_date).write.mode("overwrite")
          .parquet(f"{root}/fact/{BATCH}={batch_id}"))
+        # Readers take an order's rows from the last batch listed here, so
+        # the list comes last: until then they see the rows of before.
+        ids.write.mode("overwrite").parquet(f"{root}/touched/{BATCH}={batch_id}")
     return process
 
 
