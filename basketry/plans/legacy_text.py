@@ -43,7 +43,9 @@ INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 def feed_fields(feed_lines: DataFrame, feed: str, min_fields: int) -> DataFrame:
     """Split data lines of one feed; keep lines with enough fields that are
-    not blank and not a copy of their file's header."""
+    not blank and not a copy of their file's header. A carriage return that
+    ends a line belongs to the line end, not to the last field."""
+    feed_lines = feed_lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
     headers = feed_lines.where(F.col("line_no") == 1).select(
         "file_name", F.col("line").alias("_header"))
     lines = (feed_lines.where((F.col("feed") == feed) & (F.col("line_no") != 1))

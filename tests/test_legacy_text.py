@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from basketry.plans.legacy_text import LEGACY_HEADER, legacy_order_fact_lines, write_legacy_text
+from pyspark.sql import functions as F
+
+from basketry.plans.legacy_text import (LEGACY_HEADER, legacy_order_fact_lines, order_fact_csv_text,
+                                        write_legacy_text)
 from basketry.session import work_dir
 
 A, B = "a" * 32, "b" * 32
@@ -43,3 +46,9 @@ def test_legacy_lines(spark):
     text = spark.read.text(out).collect()
     assert [r.value for r in text][0] == LEGACY_HEADER
     assert "    order_delivered_customer_date" in LEGACY_HEADER
+
+
+def test_no_line_holds_a_carriage_return(spark, sf001):
+    lines = order_fact_csv_text(spark, sf001)
+    assert lines.where(F.col("line").contains("\r")).count() == 0
+    assert lines.count() > 0
