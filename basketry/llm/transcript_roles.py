@@ -30,6 +30,7 @@ ROLES = ("system", "user", "assistant")
 STATES = 2 * len(ROLES)            # role r: 2r begins a turn, 2r + 1 continues it
 MARKERS = 512
 LINE_KINDS = 16
+UNSEEN = 0.02
 # A marker is a short opening that ends in a colon, or a heading or tag of one
 # or two words on a line of its own.
 MARKER = re.compile(r"\s*(?:([^\s:][^:\n]{0,20}):(?=\s|$)|[#<\[*|]+\s*(\w+(?: \w+)?)\s*[#>\]*|:]*\s*$)")
@@ -56,10 +57,10 @@ def observe(lines: list[str]) -> np.ndarray:
 
 
 class Model:
-    """Log probabilities from counts, each event counted once more than seen."""
+    """Log probabilities from counts, with a little for events never seen."""
 
     def __init__(self, moves: np.ndarray, markers: np.ndarray, kinds: np.ndarray):
-        share = lambda counts: np.log((counts + 1) / (counts + 1).sum(axis=1, keepdims=True))
+        share = lambda counts: np.log((counts + UNSEEN) / (counts + UNSEEN).sum(axis=1, keepdims=True))
         # Only the turn under way can go on; a transcript begins with a turn.
         allowed = np.ones((STATES + 1, STATES), dtype=bool)
         for role in range(len(ROLES)):
