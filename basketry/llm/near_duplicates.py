@@ -7,12 +7,13 @@ long text needs one or two rounds instead of one hash per slot.
 
 Documents that share a band of slots are candidates. Listing all pairs of a
 band would grow with the square of a group, so each document is first compared
-with the smallest document of its band, its hub. Documents close to the hub
-are linked through it. The others may still be close to one another: two
-documents as close as the threshold share one of the first few of their
-shingles when both list what the hub lacks, rarest first, before what it has.
-That leaves few pairs, and each is compared in full. Links become groups by
-union-find.
+with the smallest document of its band, its hub. Where some are not close to
+the hub, all that are open or stand for others are compared with the group's
+centre, the document whose shingles the others hold most often: edited copies
+of one text are closer to it than to each other. What is still apart may yet be
+close to some other document: two documents as close as the threshold share one
+of the first few of their shingles when both list them rarest first. That leaves
+few pairs, and each is compared in full. Links become groups by union-find.
 
 Documents with equal shingle sets are one class, represented by its smallest
 id, from the start; copies are never compared with each other.
@@ -101,33 +102,34 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))})
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the full shingle sets of texts with their hubs' texts.
+def _listings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of a text; `text_set` tells texts under one id apart."""
+    for batch in small_batches(batches, "text"):
+        values, offsets = shingle_sets(batch.column("text"))
+        sizes = np.diff(offsets)
+        sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)))
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        yield pa.record_batch({
+            "id": batch.column("id").take(pa.array(row)), "n_shingles": pa.array(sizes[row]),
+            "text_set": pa.array((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)[row]),
+            "shingle": pa.array(values.view(np.int64))})
 
-    `own` lists the shingles that the hub lacks, `common` as many of the others
-    as make up, with `own`, the number that a text at the threshold may miss,
-    and one more.
-    """
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the full shingle sets of texts with their hubs' texts."""
     for batch in small_batches(batches, "text", "hub_text"):
         hubs = np.asarray(batch.column("hub"))
         _, first, which = np.unique(hubs, return_index=True, return_inverse=True)
         hub_values, hub_offsets = shingle_sets(batch.column("hub_text").take(pa.array(first)))
         values, offsets = shingle_sets(batch.column("text"))
-        linked, lacking, common = [], [], []
+        linked = []
         for i, h in enumerate(which):
             own = values[offsets[i]:offsets[i + 1]]
             other = hub_values[hub_offsets[h]:hub_offsets[h + 1]]
-            at = np.minimum(np.searchsorted(other, own), max(len(other) - 1, 0))
-            held = other[at] == own if len(other) else np.zeros(len(own), dtype=bool)
-            shared = int(held.sum())
+            shared = len(np.intersect1d(own, other, assume_unique=True))
             linked.append(100 * shared >= PERCENT * (len(own) + len(other) - shared) and shared > 0)
-            most = len(own) - -(-PERCENT * len(own) // 100) + 1
-            lacking.append(own[~held].view(np.int64))
-            common.append(own[held][:max(0, most - len(lacking[-1]))].view(np.int64))
-        yield pa.record_batch({
-            "id": batch.column("id"), "hub": batch.column("hub"), "linked": pa.array(linked, pa.bool_()),
-            "n_shingles": pa.array(np.diff(offsets)),
-            "own": pa.array(lacking, pa.list_(pa.int64())), "common": pa.array(common, pa.list_(pa.int64()))})
+        yield pa.record_batch({"id": batch.column("id"), "hub": batch.column("hub"),
+                               "linked": pa.array(linked, pa.bool_())})
 
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -138,8 +140,7 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub"))
     kind = pairs.schema["id"].dataType.simpleString()
     return stored(both.select("id", "hub", "text", "hub_text").mapInArrow(
-        _compare, f"id {kind}, hub {kind}, linked boolean, n_shingles bigint, own array<bigint>, common array<bigint>"),
-        "compared-pairs")
+        _compare, f"id {kind}, hub {kind}, linked boolean"), "compared-pairs")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
@@ -174,27 +175,35 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     compared = _compared(pairs, texts)
     links = compared.where("linked").select("id", "hub")
 
+    # Groups in which a document is not close to the hub, and their shingles.
+    apart = compared.where("not linked").select("id", "hub")
+    members = stored(compared.join(apart.select("hub").distinct(), "hub", "left_semi").select("id", "hub"), "open-groups")
+    listed = stored(texts.join(sized(stored(members.select("id").distinct(), "open-ids")), "id", "left_semi").mapInArrow(
+        _listings, f"id {kind}, n_shingles bigint, text_set bigint, shingle bigint"), "open-shingles")
+    often = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    listed = stored(listed.join(often, "shingle", "left").withColumn("often", F.coalesce("often", F.lit(1))), "shared-shingles")
+
+    middle = listed.groupBy("id").agg(F.avg(F.log("often")).alias("held"))
+    centres = members.join(middle, "id").groupBy("hub").agg(F.max(F.struct("held", "id"))["id"].alias("centre"))
+    central = (apart.union(apart.select("hub", "hub").distinct()).toDF("id", "hub").join(centres, "hub")
+               .where("id != centre").select("id", F.col("centre").alias("hub")).distinct())
+    links = links.union(_compared(stored(central, "centre-pairs"), texts).where("linked").select("id", "hub"))
+
     groups = stored(link_components(links.toDF("a", "b")), "hub-groups")
-    open_hubs = compared.where("not linked").select("hub").distinct()
-    listed = (compared.join(open_hubs, "hub", "left_semi").join(groups, "id", "left")
-              .select("hub", "id", "linked", "n_shingles", F.coalesce("component", "id").alias("component"),
-                      F.size("own").alias("lacking"), F.posexplode(F.concat("own", "common")).alias("at", "shingle"))
-              .withColumn("in_hub", F.col("at") >= F.col("lacking")).drop("at", "lacking"))
-    listed = stored(listed, "hub-shingles")
-    often = listed.where("not in_hub").groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("often"))
-    rarest = Window.partitionBy("hub", "id").orderBy("in_hub", "often", "shingle")
+    rarest = Window.partitionBy("id", "text_set").orderBy("often", "shingle")
     spare = F.expr(f"n_shingles - ({PERCENT} * n_shingles + 99) div 100")
-    listed = stored(listed.join(often, ["hub", "shingle"], "left")
-                    .withColumn("place", F.row_number().over(rarest) - 1).where(F.col("place") <= spare)
-                    .drop("often", "in_hub"), "rare-shingles")
+    listed = stored(listed.withColumn("place", F.dense_rank().over(rarest) - 1)
+                    .where((F.col("place") <= spare) & (F.col("often") > 1)).join(groups, "id", "left")
+                    .select("id", "n_shingles", "shingle", "place", F.coalesce("component", "id").alias("component")),
+                    "rare-shingles")
     # Two sets of n and m shingles at the threshold share at least
     # (n + m) * 75 / 175 of them, so one shared shingle stands early in both.
     least = f"(({PERCENT} * (a.n_shingles + b.n_shingles) + {99 + PERCENT}) div {100 + PERCENT})"
-    rest = (listed.where("not linked").alias("a").join(
+    rest = (listed.alias("a").join(
                 listed.alias("b"),
-                F.expr("a.hub = b.hub and a.shingle = b.shingle and a.component != b.component"
+                F.expr("a.shingle = b.shingle and a.id > b.id and a.component != b.component"
                        f" and a.place <= a.n_shingles - {least} and b.place <= b.n_shingles - {least}"))
-            .select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("hub")).distinct())
+            .select("a.id", F.col("b.id").alias("hub")).distinct())
     more = _compared(stored(rest, "rest-pairs"), texts).where("linked").select("id", "hub")
 
     groups = link_components(links.union(more).union(copies).toDF("a", "b"))
