@@ -4,13 +4,14 @@ import random
 import re
 
 import duckdb
+import numpy as np
 import pytest
 
 from basketry.llm.block_naming import EXACT_DUPLICATE_DOCUMENTS_SQL, exact_duplicate_documents, exact_duplicates
 from basketry.llm.components import link_components
 from basketry.llm.decontamination import contained_items
 from basketry.llm.near_duplicates import near_duplicates
-from basketry.llm.repeated_passages import repeated_passages
+from basketry.llm.repeated_passages import repeated_passages, shared_runs
 
 # Columns that clash with names the operators use themselves.
 SCHEMA = "doc_id long, text string, id long, hub string, name string"
@@ -79,6 +80,28 @@ def test_passages_are_found_where_they_are(spark):
     assert got == [(2, 1, 0, 60, 56)]
 
 
+def test_passages_with_neighbouring_changes_are_found(spark):
+    passage = words(1, 60)
+    changed = passage[:28] + ["new", "words"] + passage[30:]
+    inserted = passage[:30] + ["three", "more", "words"] + passage[30:]
+    rows = [(1, " ".join(words(2, 80) + passage)), (2, " ".join(changed + words(3, 90))),
+            (3, " ".join(words(4, 70) + inserted))]
+    got = sorted(tuple(r) for r in repeated_passages(table(spark, rows)).collect())
+    assert got == [(2, 1, 0, 60, 50), (3, 1, 70, 133, 52)]
+
+
+def test_longest_stretches_match_brute_force():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        held = np.repeat(rng.random(40) < 0.7, rng.integers(1, 12, 40))
+        sums = np.concatenate(([0], np.cumsum(held)))
+        longest = max((b - a for a in range(len(held)) for b in range(a + 46, len(held) + 1)
+                       if held[a] and held[b - 1] and 4 * (sums[b] - sums[a]) >= 3 * (b - a)), default=0)
+        runs = shared_runs(held)
+        assert max((end - begin - 4 for begin, end, _ in runs), default=0) == longest
+        assert all(n == held[begin:end - 4].sum() and 4 * n >= 3 * (end - begin - 4) for begin, end, n in runs)
+
+
 def test_items_are_found_inside_long_documents(spark):
     item = words(1, 40)
     changed = item[:20] + ["other"] + item[21:]
