@@ -90,6 +90,17 @@ def test_passages_with_neighbouring_changes_are_found(spark):
     assert got == [(2, 1, 0, 60, 50), (3, 1, 70, 133, 52)]
 
 
+def test_passages_at_the_threshold_are_not_missed(spark):
+    rows = []
+    for i in range(300):
+        passage = words(1000 + i, 50)
+        changed = [w if at not in (15, 33) else "new" for at, w in enumerate(passage)]
+        rows += [(i, " ".join(words(2000 + i, 60) + passage + words(3000 + i, 60))),
+                 (1000 + i, " ".join(words(4000 + i, 60) + changed + words(5000 + i, 60)))]
+    got = {(r[0], r[1]) for r in repeated_passages(table(spark, rows)).collect()}
+    assert got == {(1000 + i, i) for i in range(300)}
+
+
 def test_longest_stretches_match_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(200):
