@@ -96,15 +96,20 @@ class Model:
 
 def train(labelled: DataFrame) -> Model:
     """Count a model on labelled lines: (part, line, role, begins) per row, as `parts`
-    holding `lines` (array of struct(line, role, begins)) in order."""
+    holding `lines` (array of struct(line, role, begins)) in order. Lines without a
+    known role are not counted, nor is the step from them to the next line."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             events: dict[tuple[str, int, int], int] = {}
             for rows in batch["lines"]:
                 before = STATES
                 for row, (marker, kind) in zip(rows, observe([r["line"] for r in rows])):
+                    if row["role"] not in ROLES:
+                        before = None
+                        continue
                     state = 2 * ROLES.index(row["role"]) + (not row["begins"])
-                    for event in (("move", before, state), ("marker", state, marker), ("kind", state, kind)):
+                    move = [("move", before, state)] if before is not None else []
+                    for event in (*move, ("marker", state, marker), ("kind", state, kind)):
                         events[event] = events.get(event, 0) + 1
                     before = state
             yield pd.DataFrame([(*e, n) for e, n in events.items()], columns=["event", "a", "b", "n"])
