@@ -80,6 +80,15 @@ def test_passages_are_found_where_they_are(spark):
     assert got == [(2, 1, 0, 60, 56)]
 
 
+def test_passages_are_found_behind_documents_that_hold_their_phrases(spark):
+    passage = words(1, 60)
+    pieces = [passage[at:at + 20] for at in range(0, 45, 5)] * 4
+    rows = [(i, " ".join(words(100 + i, 45) + piece + words(200 + i, 45))) for i, piece in enumerate(pieces)]
+    rows += [(i, " ".join(words(300 + i, 50) + passage + words(400 + i, 50))) for i in (50, 51)]
+    got = [tuple(r) for r in repeated_passages(table(spark, rows)).collect()]
+    assert got == [(51, 50, 50, 110, 56)]
+
+
 def test_passages_with_neighbouring_changes_are_found(spark):
     passage = words(1, 60)
     changed = passage[:28] + ["new", "words"] + passage[30:]
