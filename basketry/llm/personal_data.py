@@ -55,6 +55,11 @@ def _pieces(text: str, kind: str, pattern: str) -> str:
         piece -> named_struct('kind', '{kind}', 'value', piece.`1`, 'gap', piece.`0`, 'next', piece.`2`)), null)"""
 
 
+def _found(text: str, kind: str, pattern: str) -> str:
+    """The same without the text after the last match, and empty without a match."""
+    return f"coalesce(filter({_pieces(text, kind, pattern)}, p -> p.value is not null), array())"
+
+
 def _quoted(pattern: str) -> str:
     return "r'" + pattern + "'"
 
@@ -66,16 +71,13 @@ def disclosing_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
     most frequent value. Only words seen beside that value in several different
     surroundings count, so copies of one text prove nothing.
     """
-    texts = docs.select(F.col(text_column).alias("text")).where(
-        F.greatest(*[F.col("text").rlike(p) for p in PATTERNS.values()]))
-    beside = []
-    for kind, pattern in PATTERNS.items():
-        found = (texts.select(F.explode(F.expr(_pieces("text", kind, _quoted(pattern)))).alias("piece"))
-                 .select("piece.*").where("value is not null").where(HOLDS[kind]))
-        beside.append(found.selectExpr("kind", "lower(value) as value", f"""concat(
-            slice(reverse(regexp_extract_all(lower(right(gap, {NEAR_CHARACTERS})), r'{WORD}', 0)), 1, {NEAR_WORDS}),
-            slice(regexp_extract_all(lower(left(next, {NEAR_CHARACTERS})), r'{WORD}', 0), 1, {NEAR_WORDS})) as words"""))
-    pairs = beside[0].union(beside[1]).union(beside[2]).union(beside[3])
+    found = (docs.select(F.col(text_column).alias("text"))
+             .select(F.explode(F.expr(f"concat({', '.join(_found('text', k, _quoted(p)) for k, p in PATTERNS.items())})"))
+                     .alias("piece")).select("piece.*")
+             .where("case kind " + " ".join(f"when '{k}' then {HOLDS[k]}" for k in PATTERNS) + " end"))
+    pairs = found.selectExpr("kind", "lower(value) as value", f"""concat(
+        slice(reverse(regexp_extract_all(lower(right(gap, {NEAR_CHARACTERS})), r'{WORD}', 0)), 1, {NEAR_WORDS}),
+        slice(regexp_extract_all(lower(left(next, {NEAR_CHARACTERS})), r'{WORD}', 0), 1, {NEAR_WORDS})) as words""")
     together = stored(
         pairs.select("kind", "value", F.xxhash64("words").alias("around"), F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word", "kind", "value", "around").agg(F.count(F.lit(1)).alias("n"))
@@ -119,8 +121,8 @@ def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     patterns = {kind: _quoted(p) for kind, p in PATTERNS.items()} | {"removed": "removed", "general": "general"}
     found = ", ".join(
-        f"coalesce(transform(filter({_pieces('text', kind, pattern)}, p -> p.value is not null), p -> named_struct("
-        f"'order', {i}, 'value', p.value, 'before', length(p.gap), 'size', length(p.value))), array())"
+        f"transform({_found('text', kind, pattern)}, p -> named_struct("
+        f"'order', {i}, 'value', p.value, 'before', length(p.gap), 'size', length(p.value)))"
         for i, (kind, pattern) in enumerate(patterns.items()))
     rows = (_with_patterns(docs, id_column, text_column).withColumn("row", F.monotonically_increasing_id())
             .select("row", "id", F.posexplode_outer(F.expr(f"concat({found})")).alias("place", "m")).select("*", "m.*"))
