@@ -10,17 +10,14 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["order_headers", "order_items", "order_payments", "order_reviews",
-          "customers", "sellers", "products", "feed_lines"]
-
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(base_dir):
+        name, extension = os.path.splitext(file)
+        if extension == ".parquet":
+            con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{os.path.join(base_dir, file)}')")
     return con
 
 
