@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from basketry.functions.text import NAME_STRIP_CHARS, clean_split, strip_chars
 from basketry.plans.order_fact import build_order_fact
-from basketry.session import checkpointed
+from basketry.session import checkpointed, work_dir
 from basketry.sources import drop_files as drops
+from basketry.sources.drop_tables import load_drop_files, read_drop_table
 from basketry.sources.tables import OrderTables, read_table
 
 ORDER_COLUMNS = drops.FEED_SCHEMAS["orders"].fieldNames()
@@ -81,21 +82,22 @@ def drop_order_fact(feed_lines: DataFrame, drop_date: dt.date | str) -> DataFram
     """
     records = checkpointed(drops.good_records(until(feed_lines, drop_date)))
 
+    # Repeats go before characters are removed, as records that differ in those are not repeats.
     def feed(name: str) -> DataFrame:
-        return drops.typed_feed(records, name).drop("file_name", "line_no", "drop_date")
+        return drops.typed_feed(records, name).drop("file_name", "line_no", "drop_date").dropDuplicates()
 
     sellers = feed("sellers").withColumn(
-        "seller_city", strip_chars("seller_city", NAME_STRIP_CHARS)).dropDuplicates()
+        "seller_city", strip_chars("seller_city", NAME_STRIP_CHARS))
     customers = feed("customers").withColumn(
-        "customer_city", strip_chars("customer_city", NAME_STRIP_CHARS)).dropDuplicates()
+        "customer_city", strip_chars("customer_city", NAME_STRIP_CHARS))
     products = feed("products").withColumn(
         "product_category_name",
-        strip_chars("product_category_name", NAME_STRIP_CHARS)).dropDuplicates()
+        strip_chars("product_category_name", NAME_STRIP_CHARS))
     tables = OrderTables(
         order_headers=latest_orders(drops.typed_feed(records, "orders")).drop("drop_date"),
-        order_items=feed("order_items").dropDuplicates(),
-        order_payments=feed("order_payments").dropDuplicates(),
-        order_reviews=feed("order_reviews").dropDuplicates(),
+        order_items=feed("order_items"),
+        order_payments=feed("order_payments"),
+        order_reviews=feed("order_reviews"),
         customers=customers, sellers=sellers, products=products)
     return build_order_fact(tables, drop_date)
 
@@ -117,16 +119,26 @@ def split_clean_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_split_clean_lines(read_table(spark, base_dir, "feed_lines"))
 
 
+def loaded_drop_files(spark: SparkSession, base_dir: str, feed: str | None = None) -> str:
+    """Load all drop files, or those of one feed, into tables under a new work folder."""
+    lines, root = read_table(spark, base_dir, "feed_lines"), work_dir(spark, "drop-files")
+    load_drop_files(lines.where(F.col("feed") == feed) if feed else lines, root)
+    return root
+
+
 def drop_files_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bad records of the drop files with the reason they failed."""
-    return drops.quarantine(read_table(spark, base_dir, "feed_lines"))
+    """The quarantine table after loading all drop files: bad records with their reason."""
+    return read_drop_table(spark, loaded_drop_files(spark, base_dir), "quarantine")
+
+
+def drop_files_load_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every line of every drop file went when all were loaded."""
+    return read_drop_table(spark, loaded_drop_files(spark, base_dir), "ledger")
 
 
 def ingest_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
-    """Good records of one feed as a typed table."""
-    records = drops.good_records(
-        read_table(spark, base_dir, "feed_lines").where(F.col("feed") == feed))
-    return drops.typed_feed(records, feed)
+    """One feed's typed table after loading its files; bad records go to quarantine."""
+    return read_drop_table(spark, loaded_drop_files(spark, base_dir, feed), feed)
 
 
 def ingest_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ on raw text keys (an empty key matches an empty key), nothing deduplicated.
 
 Lines the legacy job could not parse (too few fields, bad numbers, blank
 lines, repeated header lines) are left out here instead of failing the run.
-Floating-point sums are printed by Spark: equal to the legacy text for
-values from 0.001 up to 10 million, in scientific notation outside that.
+Floating-point sums are laid out as Python prints them.
 """
 
 from __future__ import annotations
@@ -20,11 +19,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.text import clean_split, join_fields
+from basketry.functions.text import clean_split, float_text, join_fields
 from basketry.operators.reviews import ORDER_ID_LENGTH
 from basketry.plans.drop_files import latest_drop_date
 from basketry.schemas import ORDER_TIMESTAMPS
-from basketry.sources.sinks import write_text_lines
+from basketry.session import work_dir
 from basketry.sources.tables import read_table
 
 # The legacy output header, byte for byte: two source-line continuations
@@ -97,33 +96,31 @@ def legacy_order_fact_lines(feed_lines: DataFrame, load_date: dt.date | str) ->
     line = join_fields(
         "order_id", "payment_sequential", "payment_type", "payment_installments",
         "payment_value", "order_status", *ORDER_TIMESTAMPS, "review_score",
-        "shipping_limit_date", "itens_count", F.col("price").cast("string"),
-        F.col("freight_value").cast("string"), "seller_id", spaced("seller_city"),
+        "shipping_limit_date", "itens_count", float_text("price"),
+        float_text("freight_value"), "seller_id", spaced("seller_city"),
         spaced("seller_state"), "product_id", spaced("product_category_name"),
         "customer_id", "customer_city", "customer_state", F.lit(str(load_date)))
     return fact.select(line.alias("line"))
 
 
 def write_legacy_text(lines: DataFrame, path: str) -> None:
-    """Write the lines as text part files, each starting with the legacy
-    header. A one-column CSV with a separator that never occurs writes
-    every value unquoted and the header once per part file."""
-    (lines.toDF(LEGACY_HEADER).write.mode("overwrite")
-     .option("header", "true").option("sep", "\u0001").option("quote", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+    """Write the lines as text, with the header once, as the first part file.
+
+    The part files put together in the order of their names are the legacy file.
+    """
+    header = lines.sparkSession.createDataFrame([(LEGACY_HEADER,)], "line string").coalesce(1)
+    header.union(lines).write.mode("overwrite").text(path)
 
 
 def order_fact_csv_text(spark: SparkSession, base_dir: str,
-                        drop_date: dt.date | str | None = None) -> DataFrame:
-    """Legacy text lines of the order fact from the drops up to `drop_date`
-    (default: the newest), stamped with that date. As in the legacy job,
-    every input line counts: an order sent again in a later drop adds rows."""
+                        drop_date: dt.date | str | None = None, output: str | None = None) -> DataFrame:
+    """Write the order fact from the drops up to `drop_date` (default: the newest)
+    as legacy text to `output` (default: a new work folder) and return the lines
+    read back, the header among them. As in the legacy job, every input line
+    counts: an order sent again in a later drop adds rows."""
     feed_lines = read_table(spark, base_dir, "feed_lines")
     day = drop_date or latest_drop_date(feed_lines)
-    return legacy_order_fact_lines(
-        feed_lines.where(F.col("drop_date") <= F.lit(str(day)).cast("date")), day)
-
-
-__all__ = ["LEGACY_HEADER", "legacy_order_fact_lines", "order_fact_csv_text",
-           "write_legacy_text", "write_text_lines"]
+    output = output or work_dir(spark, "legacy-text")
+    write_legacy_text(legacy_order_fact_lines(
+        feed_lines.where(F.col("drop_date") <= F.lit(str(day)).cast("date")), day), output)
+    return spark.read.schema("line string").text(output)

@@ -130,7 +130,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
     Input: physical_lines output. Output: file_name, line_no (first physical
     line of the record), feed, drop_date, text (the record's lines joined by
-    newlines).
+    newlines), n_lines.
     """
     block = F.floor((F.col("line_no") - 1) / BLOCK_LINES)
     marked = lines.withColumn("_block", block).withColumn("_quotes", _count_quotes(F.col("text")))
@@ -159,7 +159,8 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
     return grouped.select(
         "file_name", F.col("record_line").alias("line_no"), "feed", "drop_date",
-        F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"))
+        F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"),
+        F.size("_parts").alias("n_lines"))
 
 
 def split_fields(text: Column) -> Column:
@@ -175,24 +176,27 @@ def unquote(field: Column) -> Column:
     return F.when(value != "", value)
 
 
-def parse_records(feed_lines: DataFrame) -> DataFrame:
-    """Every record after the header, with its fields and the header's width.
+def classified_records(feed_lines: DataFrame) -> DataFrame:
+    """Every record of the files whose first line is there.
 
-    Blank records and copies of the header are dropped. Output: file_name,
-    line_no, feed, drop_date, raw (record text), fields (array of text,
-    null for empty), header_fields.
+    Output: file_name, line_no, feed, drop_date, raw (record text), n_lines, kind
+    (header, also for its later copies, blank or record), fields (array of text,
+    null for empty), header_fields (the header's width).
     """
     records = assemble_records(physical_lines(feed_lines))
     headers = records.where(F.col("line_no") == 1).select(
         "file_name", F.col("text").alias("_header"),
         F.size(split_fields(F.col("text"))).alias("header_fields"))
-    body = (records.where(F.col("line_no") > 1)
-            .join(headers, "file_name", "inner")
-            .where((F.col("text") != "") & (F.col("text") != F.col("_header"))))
-    return body.select(
-        "file_name", "line_no", "feed", "drop_date", F.col("text").alias("raw"),
-        F.transform(split_fields(F.col("text")), unquote).alias("fields"),
-        "header_fields")
+    kind = (F.when((F.col("line_no") == 1) | (F.col("text") == F.col("_header")), "header")
+            .when(F.col("text") == "", "blank").otherwise("record"))
+    return records.join(headers, "file_name", "inner").select(
+        "file_name", "line_no", "feed", "drop_date", F.col("text").alias("raw"), "n_lines", kind.alias("kind"),
+        F.transform(split_fields(F.col("text")), unquote).alias("fields"), "header_fields")
+
+
+def parse_records(feed_lines: DataFrame) -> DataFrame:
+    """The records of `classified_records` that are neither headers nor blank."""
+    return classified_records(feed_lines).where(F.col("kind") == "record").drop("kind", "n_lines")
 
 
 def _bad_number(feed: Column, fields: Column) -> Column:

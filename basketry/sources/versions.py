@@ -27,7 +27,7 @@ def _commits(root: str) -> str:
     return f"{root.rstrip('/')}/commits"
 
 
-def _versions(spark: SparkSession, root: str) -> dict[str, tuple[int, str]]:
+def _versions(spark: SparkSession, root: str) -> dict[str, tuple[int, str | None]]:
     try:
         commits = spark.read.schema(f"{COMMIT_SCHEMA}, version long").parquet(_commits(root))
     except AnalysisException as error:
@@ -40,11 +40,11 @@ def _versions(spark: SparkSession, root: str) -> dict[str, tuple[int, str]]:
 
 def published(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder that each published name stands for now."""
-    return {name: folder for name, (_, folder) in _versions(spark, root).items()}
+    return {name: folder for name, (_, folder) in _versions(spark, root).items() if folder is not None}
 
 
-def publish(spark: SparkSession, root: str, folders: dict[str, str]) -> None:
-    """Let each name stand for its folder from now on, all in one step.
+def publish(spark: SparkSession, root: str, folders: dict[str, str | None]) -> None:
+    """Let each name stand for its folder from now on, or for none, all in one step.
 
     Of two runs that publish at the same moment one fails and can be repeated.
     """

@@ -20,8 +20,8 @@ from basketry.plans.drop_files import merge_orders
 from basketry.schemas import (FEED_LINES, ITEM_GROUP_KEY, MONEY_SUM, ORDER_HEADERS,
                               ORDER_ITEMS, struct)
 from basketry.session import prepare_streaming, work_dir
-from basketry.sources import drop_files as drops
-from basketry.streaming.changelog import batch_writer, latest_per_key, read_batches
+from basketry.sources.drop_tables import load_drop_files, merge_loads, read_drop_table
+from basketry.streaming.changelog import BATCH, batch_writer, latest_per_key, read_batches
 
 ROLLUP_SCHEMA = struct(*[(f.name, f.dataType) for f in ORDER_ITEMS.fields
                          if f.name in ITEM_GROUP_KEY],
@@ -30,15 +30,6 @@ ROLLUP_SCHEMA = struct(*[(f.name, f.dataType) for f in ORDER_ITEMS.fields
 WINDOW_SCHEMA = struct(("window_start", T.TimestampNTZType()),
                        ("window_end", T.TimestampNTZType()),
                        ("orders", T.LongType()), ("delivered", T.LongType()))
-CURRENT_ORDER_SCHEMA = struct(*[(f.name, f.dataType) for f in ORDER_HEADERS.fields],
-                              ("drop_date", T.DateType()), ("line_no", T.LongType()),
-                              ("file_name", T.StringType()))
-INGEST_SCHEMA = struct(("feed", T.StringType()), ("file_name", T.StringType()),
-                       ("line_no", T.LongType()), ("drop_date", T.DateType()),
-                       ("fields", T.ArrayType(T.StringType())))
-QUARANTINE_SCHEMA = struct(("file_name", T.StringType()), ("line_no", T.LongType()),
-                           ("feed", T.StringType()), ("drop_date", T.DateType()),
-                           ("reason", T.StringType()), ("raw", T.StringType()))
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType,
@@ -109,72 +100,46 @@ def read_daily_purchase_windows(spark: SparkSession, table: str) -> DataFrame:
     return latest_per_key(spark, table, WINDOW_SCHEMA, ["window_start"])
 
 
-def _current_orders_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-    records = drops.good_records(batch.where(F.col("feed") == "orders"))
-    return drops.typed_feed(records, "orders").select(*CURRENT_ORDER_SCHEMA.fieldNames())
+def _load_batch(root: str):
+    """Keep a batch's lines, then load the files they belong to from all lines so far."""
+    def load(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        (batch.select(*FEED_LINES.fieldNames()).write.mode("overwrite").partitionBy("drop_date")
+         .parquet(f"{root}/lines/{BATCH}={batch_id}"))
+        lines = read_batches(spark, f"{root}/lines", FEED_LINES)
+        touched = lines.where(F.col(BATCH) == batch_id).select("drop_date", "file_name").distinct()
+        whole = (lines.where(F.col(BATCH) <= batch_id).join(touched, ["drop_date", "file_name"], "left_semi")
+                 .dropDuplicates(["file_name", "line_no"]))
+        load_drop_files(whole.select(*FEED_LINES.fieldNames()), f"{root}/tables")
+        merge_loads(spark, f"{root}/tables")
+    return load
 
 
-def start_orders_current_state(spark: SparkSession, source: str, table: str,
-                               checkpoint: str, once: bool = True,
-                               files_per_batch: int | None = None) -> StreamingQuery:
-    """Merge each arriving drop of the orders feed into the current orders.
-
-    A micro-batch holds whole drop files (files are the unit of arrival), so
-    multi-line records parse inside one batch. Each batch writes its valid
-    order records; readers keep the newest version per order.
-    """
-    lines = read_stream(spark, source, FEED_LINES, files_per_batch)
-    return _start(lines, checkpoint, once,
-                  batch_fn=batch_writer(table, _current_orders_batch))
-
-
-def read_orders_current_state(spark: SparkSession, table: str) -> DataFrame:
-    versions = read_batches(spark, table, CURRENT_ORDER_SCHEMA).drop("batch_id")
-    return merge_orders(None, versions)
-
-
-def _ingest_batch(table: str, quarantine_table: str, typed_root: str | None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = drops.with_reasons(drops.parse_records(batch)).persist()
-        try:
-            (parsed.where(F.col("reason").isNotNull())
-             .select(*QUARANTINE_SCHEMA.fieldNames())
-             .write.mode("overwrite").parquet(f"{quarantine_table}/batch_id={batch_id}"))
-            good = parsed.where(F.col("reason").isNull())
-            (good.select(*INGEST_SCHEMA.fieldNames())
-             .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
-            if typed_root:
-                for feed in drops.FEED_SCHEMAS:
-                    (drops.typed_feed(good, feed).write.mode("overwrite")
-                     .parquet(f"{typed_root}/{feed}/batch_id={batch_id}"))
-        finally:
-            parsed.unpersist()
-    return write
-
-
-def start_drop_files_ingest(spark: SparkSession, source: str, table: str,
-                            quarantine_table: str, checkpoint: str,
-                            typed_root: str | None = None, once: bool = True,
+def start_drop_files_ingest(spark: SparkSession, source: str, root: str, checkpoint: str,
+                            feed: str | None = None, once: bool = True,
                             files_per_batch: int | None = 1) -> StreamingQuery:
-    """Ingest each new drop file once: valid records to the record table
-    and to one typed table per feed, invalid ones to quarantine.
+    """Load drop files, or those of one feed, into tables under `root` as their lines arrive.
 
-    The file source records the files of every batch in the checkpoint
-    before the batch runs, and the batch's output folders are replaced on
-    replay, so a restart resumes after the last completed batch without
-    losing or repeating a record.
+    The lines of a drop file may arrive in any order, in several table files and
+    batches. Lines are kept, and with each batch its drop files are parsed again
+    from all their lines; what they gave before is replaced in one step. A batch
+    that is replayed after a stop replaces its own rows in the same way, so no
+    record is lost or repeated and readers never miss one in between.
     """
     lines = read_stream(spark, source, FEED_LINES, files_per_batch)
-    return _start(lines, checkpoint, once,
-                  batch_fn=_ingest_batch(table, quarantine_table, typed_root))
+    if feed:
+        lines = lines.where(F.col("feed") == feed)
+    return _start(lines, checkpoint, once, batch_fn=_load_batch(root))
 
 
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return read_batches(spark, table, INGEST_SCHEMA).drop("batch_id")
+def read_ingested(spark: SparkSession, root: str, table: str = "records") -> DataFrame:
+    """A table of the ingest: records, quarantine, ledger or a feed's name."""
+    return read_drop_table(spark, f"{root}/tables", table)
 
 
-def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return read_batches(spark, table, QUARANTINE_SCHEMA).drop("batch_id")
+def read_orders_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """The newest state of every order in the orders files ingested so far."""
+    return merge_orders(None, read_ingested(spark, root, "orders"))
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -220,18 +185,17 @@ def streaming_daily_purchase_windows(spark: SparkSession, base_dir: str) -> Data
 def streaming_orders_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current state of every order while orders drop files stream in."""
     root = work_dir(spark, "streaming_orders_current_state")
-    run_to_end(start_orders_current_state(spark, table_source(base_dir, "feed_lines"),
-                                          f"{root}/table", f"{root}/checkpoint"))
-    return read_orders_current_state(spark, f"{root}/table")
+    run_to_end(start_drop_files_ingest(spark, table_source(base_dir, "feed_lines"), root,
+                                       f"{root}/checkpoint", feed="orders"))
+    return read_orders_current_state(spark, root)
 
 
 def drop_files_incremental_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid drop-file record ingested once, as a list of fields."""
     root = work_dir(spark, "drop_files_incremental_ingest")
-    run_to_end(start_drop_files_ingest(spark, table_source(base_dir, "feed_lines"),
-                                       f"{root}/records", f"{root}/quarantine",
-                                       f"{root}/checkpoint", typed_root=f"{root}/feeds"))
-    return read_ingested(spark, f"{root}/records")
+    run_to_end(start_drop_files_ingest(spark, table_source(base_dir, "feed_lines"), root,
+                                       f"{root}/checkpoint"))
+    return read_ingested(spark, root)
 
 
 # Reference SQL of the final results over the tables as views.

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from basketry.functions.text import float_text
 from basketry.plans.legacy_text import (LEGACY_HEADER, legacy_order_fact_lines, order_fact_csv_text,
                                         write_legacy_text)
 from basketry.session import work_dir
@@ -48,6 +49,22 @@ def test_legacy_lines(spark):
     assert "    order_delivered_customer_date" in LEGACY_HEADER
 
 
+def test_numbers_are_laid_out_as_python_prints_them(spark):
+    values = [sign * digits * 10.0 ** power for sign in (1, -1) for digits in (1.0, 1.25, 98765.4321, 0.3)
+              for power in range(-9, 19)] + [0.0, 0.1 + 0.2, 9999999.99, 12345678.9, 123456789012345.6]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(float_text("v").alias("text"), "v")
+    # Spark may need one digit more than the shortest text that gives the same number.
+    for row in rows.collect():
+        assert float(row.text) == row.v
+        assert row.text == repr(row.v) or len(row.text) > len(repr(row.v)) > 15
+
+
+def test_header_is_written_once(spark, data_root):
+    lines = order_fact_csv_text(spark, f"{data_root}/sf0.001").select("line", F.input_file_name().alias("file")).collect()
+    assert lines.count(next(r for r in lines if r.line == LEGACY_HEADER)) == 1 < len(lines)
+    assert [r.line for r in lines if r.file == min(r.file for r in lines)] == [LEGACY_HEADER]
+
+
 def test_no_line_holds_a_carriage_return(spark, sf001):
     lines = order_fact_csv_text(spark, sf001)
     assert lines.where(F.col("line").contains("\r")).count() == 0

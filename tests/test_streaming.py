@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketry.operators.rollup import item_rollup
 from basketry.plans.drop_files import orders_current_state_merge
 from basketry.session import work_dir
+from basketry.sources import drop_files as drops
 from basketry.sources.tables import read_table
 from basketry.streaming import jobs
 from tests.compare import spark_rows
@@ -62,27 +63,26 @@ def test_orders_current_state_matches_batch_merge(spark, base):
     for day in [r[0] for r in lines.select("drop_date").distinct().orderBy("drop_date").collect()]:
         lines.where(F.col("drop_date") == day).coalesce(1).write.mode("append").parquet(
             f"{root}/in")
-    jobs.run_to_end(jobs.start_orders_current_state(spark, f"{root}/in", f"{root}/out",
-                                                    f"{root}/ck", files_per_batch=2))
+    jobs.run_to_end(jobs.start_drop_files_ingest(spark, f"{root}/in", f"{root}/out", f"{root}/ck",
+                                                 feed="orders", files_per_batch=2))
     assert spark_rows(jobs.read_orders_current_state(spark, f"{root}/out")) == spark_rows(
         orders_current_state_merge(spark, base))
 
 
-def test_incremental_ingest_counts_each_record_once(spark, base):
+@pytest.mark.parametrize("parts", [1, 2, 4])
+def test_ingest_does_not_depend_on_how_lines_arrive(spark, base, parts):
+    """Deal the lines over table files at random, so that drop files come in pieces and
+    out of order, and stop between two batches."""
     root = work_dir(spark, "test-stream-ingest")
-    lines = read_table(spark, base, "feed_lines")
-    files = lines.select("file_name").distinct().orderBy("file_name").collect()
-    half = len(files) // 2
-    for chunk in (files[:half], files[half:]):
-        names = [r[0] for r in chunk]
-        lines.where(F.col("file_name").isin(names)).coalesce(1).write.mode("append").parquet(
-            f"{root}/in")
-        jobs.run_to_end(jobs.start_drop_files_ingest(
-            spark, f"{root}/in", f"{root}/rec", f"{root}/bad", f"{root}/ck"))
-    got = jobs.read_ingested(spark, f"{root}/rec")
-    assert got.count() == got.select("file_name", "line_no").distinct().count()
-    from basketry.sources import drop_files as drops
-    assert got.count() == drops.good_records(lines).count()
+    lines = read_table(spark, base, "feed_lines").where("drop_date < '2018-10-15'")
+    pieces = lines.orderBy(F.xxhash64("file_name", "line_no")).randomSplit([1.0] * parts, seed=5)
+    for piece in pieces:
+        piece.coalesce(1).write.mode("append").parquet(f"{root}/in")
+        jobs.run_to_end(jobs.start_drop_files_ingest(spark, f"{root}/in", f"{root}/out", f"{root}/ck"))
+    good = drops.good_records(lines)
+    assert spark_rows(jobs.read_ingested(spark, f"{root}/out")) == spark_rows(
+        good.select("feed", "file_name", "line_no", "drop_date", "fields"))
+    assert spark_rows(jobs.read_ingested(spark, f"{root}/out", "quarantine")) == spark_rows(drops.quarantine(lines))
 
 
 def test_order_fact_stream_with_late_rows(spark, base):
