@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 CHUNK_BYTES = 1 << 20
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def mix64(values: np.ndarray) -> np.ndarray:
@@ -139,12 +139,13 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray,
     return mix64(values[at]), own
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], *texts: str) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], *texts: str,
+                  size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded text, save for single longer texts."""
     for batch in batches:
         sizes = sum(np.asarray(pc.binary_length(batch.column(t)).fill_null(0)).astype(np.int64)
                     for t in texts)
-        part = np.cumsum(sizes) // BATCH_BYTES
+        part = np.cumsum(sizes) // size
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
         for begin, end in zip(cuts, [*cuts[1:], batch.num_rows]):
             yield batch.slice(begin, end - begin)
