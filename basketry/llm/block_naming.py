@@ -31,8 +31,12 @@ def normalised(text: Column) -> Column:
 
 
 def _named(rows: DataFrame, parts: list[str], name: str) -> DataFrame:
-    """Number the distinct values of `parts` in sort order, as column `name`."""
-    return stored(rows.select(*parts).distinct().orderBy(*parts)
+    """Give each distinct value of `parts` a number of its own, as column `name`.
+
+    Equal values meet in one partition and are sorted there. No order over all
+    partitions is needed, for which Spark would send sampled blocks to the driver.
+    """
+    return stored(rows.select(*parts).distinct().sortWithinPartitions(*parts)
                   .withColumn(name, F.monotonically_increasing_id()), "block-names")
 
 
