@@ -136,10 +136,12 @@ def parse_transcripts(parts: DataFrame, model: Model) -> DataFrame:
     transcript id form one transcript. Repeated rows are read once; parts that
     share a number but not their text are read in the order of their text.
     """
-    order = ["part", "text"]
-    parts = parts.select("transcript", "part", F.coalesce("text", F.lit("")).alias("text")).distinct()
-    kind = parts.schema["transcript"].dataType.simpleString()
-    parts = stored(parts.withColumn("key", F.xxhash64(*order)), "transcript-parts")
+    id_kind, kind = parts.schema["transcript"].dataType.simpleString(), "string"
+    # As text, since pandas rounds large numbers when some are null.
+    parts = parts.select(F.col("transcript").cast(kind).alias("transcript"), "part",
+                         F.coalesce("text", F.lit("")).alias("text")).distinct()
+    same_number = Window.partitionBy("transcript", "part").orderBy("text")
+    parts = stored(parts.withColumn("key", F.row_number().over(same_number).cast("long")), "transcript-parts")
 
     def bridges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -197,4 +199,4 @@ def parse_transcripts(parts: DataFrame, model: Model) -> DataFrame:
                   F.array_sort(F.collect_list(F.struct("f.place", "segment", "text"))).alias("segments"))
              .withColumn("text", F.trim(F.array_join(F.transform("segments", lambda s: s["text"]), "\n"), F.lit("\n "))))
     rendered = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>"))
-    return turns.select("transcript", "turn", "role", "text", rendered.alias("rendered"))
+    return turns.select(F.col("transcript").cast(id_kind).alias("transcript"), "turn", "role", "text", rendered.alias("rendered"))

@@ -140,3 +140,15 @@ def test_transcripts_are_read_across_parts(spark):
     for chat, answer in ((60, "more of it"), (61, "fine")):
         assert [turns[chat, t] for t in range(3)] == [("user", f"how is {chat}?"), ("assistant", answer), ("user", "thanks?")]
     assert turns[None, 0] == ("user", "hi") and len(turns) == 8
+
+
+def test_transcripts_with_large_ids_and_parts_of_one_number(spark):
+    """Made-up chats: ids beyond what a float holds beside a missing one, and parts in the order of their text."""
+    kind = "transcript long, part int, lines array<struct<line string, role string, begins boolean>>"
+    chat = [("User: one?", "user", True), ("Bot: two", "assistant", True), ("three", "assistant", False)]
+    model = train(spark.createDataFrame([(i, 0, chat) for i in range(30)], kind))
+    ids = [9007199254740993, 9007199254740994, None]
+    rows = [(i, 0, text) for i in ids for text in ("User: c?", "Bot: a", "User: b?", "Bot: d")]
+    got = parse_transcripts(spark.createDataFrame(rows, "transcript long, part int, text string").coalesce(1), model)
+    found = {(r["transcript"], r["turn"]): r["text"] for r in got.collect()}
+    assert found == {(i, turn): text for i in ids for turn, text in enumerate(["a", "d", "b?", "c?"])}
