@@ -7,12 +7,8 @@ blank lines and later copies of the header are skipped.
 
 Everything runs as DataFrame operations:
 
-* Record boundaries. A line starts a record when an even number of quote
-  characters precede it in its file. The running quote count is a prefix
-  sum, computed in two levels (per block of lines, then across blocks) so a
-  huge file is spread over many tasks instead of one.
-* Record text. The lines of a record are gathered by (file, first line);
-  a record holds only a few lines.
+* Records. `joined_lines` finds them in blocks of lines, so a huge file is
+  spread over many tasks instead of one.
 * Fields. A regular expression splits the record into fields and a
   higher-order `transform` removes the quoting, all inside the JVM.
 """
@@ -26,9 +22,12 @@ from pyspark.sql import types as T
 from basketry.schemas import (CUSTOMERS, ORDER_HEADERS, ORDER_ITEMS, ORDER_PAYMENTS,
                               ORDER_REVIEWS, PRODUCTS, SELLERS)
 from basketry.session import checkpointed
+from basketry.sources.csv_records import joined_lines
 
-# Lines per block of the two-level prefix sums.
+# Lines of a file that one task takes at a time.
 BLOCK_LINES = 1 << 16
+# Headers of at most this many files, some tens of megabytes, are sent to every executor.
+BROADCAST_FILES = 100_000
 
 # One CSV field after the start of the record or a comma: either a quoted
 # field (runs of non-quote characters or doubled quotes) or anything up to
@@ -121,10 +120,6 @@ def data_lines(feed_lines: DataFrame) -> DataFrame:
     return feed_lines.where(F.col("line_no") != 1).select("file_name", "line_no", "line")
 
 
-def _count_quotes(text: Column) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
-
-
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Group physical lines into CSV records.
 
@@ -132,35 +127,10 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     line of the record), feed, drop_date, text (the record's lines joined by
     newlines), n_lines.
     """
-    block = F.floor((F.col("line_no") - 1) / BLOCK_LINES)
-    marked = lines.withColumn("_block", block).withColumn("_quotes", _count_quotes(F.col("text")))
-    across = Window.partitionBy("file_name").orderBy("_block")
-    before_block = across.rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("file_name", "_block").orderBy("line_no")
-
-    block_quotes = (marked.groupBy("file_name", "_block")
-                    .agg(F.sum("_quotes").alias("_bq"))
-                    .withColumn("_q_before", F.coalesce(F.sum("_bq").over(before_block), F.lit(0)))
-                    .drop("_bq"))
-    parity = (marked.join(block_quotes, ["file_name", "_block"], "inner")
-              .withColumn("_open", (F.col("_q_before") + F.coalesce(
-                  F.sum("_quotes").over(within.rowsBetween(Window.unboundedPreceding, -1)),
-                  F.lit(0))) % 2)
-              .withColumn("_start", F.when(F.col("_open") == 0, F.col("line_no")))
-              .withColumn("_last_start", F.max("_start").over(
-                  within.rowsBetween(Window.unboundedPreceding, 0))))
-    carried = (parity.groupBy("file_name", "_block")
-               .agg(F.max("_start").alias("_bs"))
-               .withColumn("_carry", F.max("_bs").over(before_block))
-               .drop("_bs"))
-    owned = (parity.join(carried, ["file_name", "_block"], "inner")
-             .withColumn("record_line", F.coalesce("_last_start", "_carry")))
-    grouped = owned.groupBy("file_name", "record_line", "feed", "drop_date").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
-    return grouped.select(
-        "file_name", F.col("record_line").alias("line_no"), "feed", "drop_date",
-        F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"),
-        F.size("_parts").alias("n_lines"))
+    records = joined_lines(lines.select(
+        F.col("file_name").alias("file"), F.floor((F.col("line_no") - 1) / BLOCK_LINES).alias("block"),
+        F.col("line_no").alias("place"), "text", "feed", "drop_date"), "feed", "drop_date")
+    return records.drop("leads").withColumnsRenamed({"file": "file_name", "place": "line_no"})
 
 
 def split_fields(text: Column) -> Column:
@@ -182,11 +152,16 @@ def classified_records(feed_lines: DataFrame) -> DataFrame:
     Output: file_name, line_no, feed, drop_date, raw (record text), n_lines, kind
     (header, also for its later copies, blank or record), fields (array of text,
     null for empty), header_fields (the header's width).
+
+    The records are checkpointed, since each file's header is taken from them and
+    joined to the others.
     """
-    records = assemble_records(physical_lines(feed_lines))
+    records = checkpointed(assemble_records(physical_lines(feed_lines)))
     headers = records.where(F.col("line_no") == 1).select(
         "file_name", F.col("text").alias("_header"),
         F.size(split_fields(F.col("text"))).alias("header_fields"))
+    if headers.count() <= BROADCAST_FILES:
+        headers = F.broadcast(headers)
     kind = (F.when((F.col("line_no") == 1) | (F.col("text") == F.col("_header")), "header")
             .when(F.col("text") == "", "blank").otherwise("record"))
     return records.join(headers, "file_name", "inner").select(

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.schemas import TABLE_SCHEMAS
+from basketry.sources.csv_records import read_csv_records
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -26,27 +27,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-# Options of the CSV inputs: RFC 4180 quoting, fixed timestamp format, and
-# a failure rather than a silent null for a value that does not convert.
-CSV_INPUT_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "mode": "FAILFAST",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "emptyValue": "",
-    "nullValue": "",
-    "encoding": "UTF-8",
-}
-
-
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one order table from CSV with its declared schema."""
     if name not in TABLE_SCHEMAS:
         raise ValueError(f"unknown table {name!r}")
-    return spark.read.schema(TABLE_SCHEMAS[name]).options(**CSV_INPUT_OPTIONS).csv(path)
+    return read_csv_records(spark, path, TABLE_SCHEMAS[name])
 
 
 @dataclass(frozen=True)
@@ -82,9 +67,8 @@ class OrderTables:
         Each file has one header line, which is skipped; columns are bound
         by position to the declared schema and converted to its types, and
         a value that does not convert fails the read. Quoted fields may hold
-        commas, doubled quotes and line breaks (review comments do), so the
-        files are parsed as whole files: keep each one moderate in size and
-        split a large table over several files.
+        commas, doubled quotes and line breaks (review comments do). Many tasks
+        share the reading of a large file.
         """
         missing = [n for n in cls.__dataclass_fields__ if not paths.get(n)]
         if missing:
