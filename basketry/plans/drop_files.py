@@ -13,11 +13,10 @@ from basketry.functions.text import NAME_STRIP_CHARS, clean_split, strip_chars
 from basketry.plans.order_fact import build_order_fact
 from basketry.session import checkpointed, work_dir
 from basketry.sources import drop_files as drops
+from basketry.sources.current_orders import VERSION, merge_orders, newest_orders, read_current_orders
 from basketry.sources.drop_tables import load_drop_files, read_drop_table
 from basketry.sources.tables import OrderTables, read_table
 
-ORDER_COLUMNS = drops.FEED_SCHEMAS["orders"].fieldNames()
-
 
 def build_split_clean_lines(feed_lines: DataFrame) -> DataFrame:
     """Legacy split of every data line: delete quote, apostrophe,
@@ -34,42 +33,6 @@ def until(feed_lines: DataFrame, drop_date: dt.date | str | None) -> DataFrame:
     return feed_lines.where(F.col("drop_date") <= F.lit(str(drop_date)).cast("date"))
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """One row per order_id: the record of the latest drop, then the highest
-    line number (file name breaks a remaining tie).
-
-    An aggregate with `max_by`, so each order's versions are combined inside
-    partitions before the shuffle.
-    """
-    version = F.struct("drop_date", "line_no", "file_name")
-    record = F.struct(*ORDER_COLUMNS, "drop_date")
-    return (orders.groupBy("order_id")
-            .agg(F.max_by(record, version).alias("_r"))
-            .select(*[F.col("_r")[c].alias(c) for c in ORDER_COLUMNS],
-                    F.col("_r")["drop_date"].alias("drop_date")))
-
-
-def merge_orders(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert order records into a current-orders table keyed by order_id.
-
-    A newer (drop_date, line_no) replaces all columns; replaying a drop that
-    was already merged changes nothing, since the newest version wins either
-    way. `updates` needs the typed order columns plus drop_date, line_no and
-    file_name; `current` is a previous result of this function or None.
-    """
-    if current is not None:
-        updates = updates.unionByName(
-            current.withColumn("line_no", F.lit(None).cast("bigint"))
-            .withColumn("file_name", F.lit(None).cast("string")))
-    version = F.struct("drop_date", F.coalesce("line_no", F.lit(-1)),
-                       F.coalesce("file_name", F.lit("")))
-    record = F.struct(*ORDER_COLUMNS, "drop_date")
-    return (updates.groupBy("order_id")
-            .agg(F.max_by(record, version).alias("_r"))
-            .select(*[F.col("_r")[c].alias(c) for c in ORDER_COLUMNS],
-                    F.col("_r")["drop_date"].alias("drop_date")))
-
-
 def drop_order_fact(feed_lines: DataFrame, drop_date: dt.date | str) -> DataFrame:
     """The order fact from the drop files of `drop_date` and earlier.
 
@@ -94,7 +57,7 @@ def drop_order_fact(feed_lines: DataFrame, drop_date: dt.date | str) -> DataFram
         "product_category_name",
         strip_chars("product_category_name", NAME_STRIP_CHARS))
     tables = OrderTables(
-        order_headers=latest_orders(drops.typed_feed(records, "orders")).drop("drop_date"),
+        order_headers=newest_orders(drops.typed_feed(records, "orders")).drop(*VERSION),
         order_items=feed("order_items"),
         order_payments=feed("order_payments"),
         order_reviews=feed("order_reviews"),
@@ -177,9 +140,10 @@ def ingest_product_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orders_current_state_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current state of every order after merging all drops in order."""
-    orders = ingest_feed(spark, base_dir, "orders")
-    return merge_orders(None, orders)
+    """The current orders table after merging all drops into it."""
+    root = work_dir(spark, "current-orders")
+    merge_orders(ingest_feed(spark, base_dir, "orders"), root)
+    return read_current_orders(spark, root).drop("line_no", "file_name")
 
 
 def order_fact_from_drop_files(spark: SparkSession, base_dir: str,

@@ -9,6 +9,7 @@ longer named stay, since readers may still be using them.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -43,11 +44,25 @@ def published(spark: SparkSession, root: str) -> dict[str, str]:
     return {name: folder for name, (_, folder) in _versions(spark, root).items() if folder is not None}
 
 
-def publish(spark: SparkSession, root: str, folders: dict[str, str | None]) -> None:
+def publish(spark: SparkSession, root: str, folders: dict[str, str | None], patience: float = 60.0) -> None:
     """Let each name stand for its folder from now on, or for none, all in one step.
 
-    Of two runs that publish at the same moment one fails and can be repeated.
+    Of two runs that publish at the same moment one fails and can be repeated. A run
+    that stopped while publishing leaves an empty commit, which is passed over once
+    nothing has appeared in it for `patience` seconds.
     """
-    version = 1 + max((v for v, _ in _versions(spark, root).values()), default=0)
-    (spark.createDataFrame(list(folders.items()), COMMIT_SCHEMA).coalesce(1)
-     .write.mode("errorifexists").parquet(f"{_commits(root)}/version={version}"))
+    def newest() -> int:
+        return max((v for v, _ in _versions(spark, root).values()), default=0)
+
+    commit = spark.createDataFrame(list(folders.items()), COMMIT_SCHEMA).coalesce(1)
+    version = 1 + newest()
+    while True:
+        try:
+            return commit.write.mode("errorifexists").parquet(f"{_commits(root)}/version={version}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            time.sleep(patience)
+            if newest() >= version:
+                raise
+            version += 1

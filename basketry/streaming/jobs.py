@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.operators.rollup import item_rollup
-from basketry.plans.drop_files import merge_orders
 from basketry.schemas import (FEED_LINES, ITEM_GROUP_KEY, MONEY_SUM, ORDER_HEADERS,
                               ORDER_ITEMS, struct)
 from basketry.session import prepare_streaming, work_dir
+from basketry.sources.current_orders import newest_orders
 from basketry.sources.drop_tables import load_drop_files, merge_loads, read_drop_table
 from basketry.streaming.changelog import BATCH, batch_writer, latest_per_key, read_batches
 
@@ -139,7 +139,7 @@ def read_ingested(spark: SparkSession, root: str, table: str = "records") -> Dat
 
 def read_orders_current_state(spark: SparkSession, root: str) -> DataFrame:
     """The newest state of every order in the orders files ingested so far."""
-    return merge_orders(None, read_ingested(spark, root, "orders"))
+    return newest_orders(read_ingested(spark, root, "orders")).drop("line_no", "file_name")
 
 
 def run_to_end(query: StreamingQuery) -> None:

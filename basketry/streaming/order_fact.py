@@ -3,17 +3,23 @@
 One streaming query reads all seven tables as file streams, tagged and
 unioned. Each micro-batch
 
-1. stores its new rows per table (one folder per batch, replaced on replay),
+1. stores its new rows per table in a new folder,
 2. finds the orders it touches: orders with a new header, item, payment or
    review row, and orders linked to a new customer, seller or product,
 3. rebuilds the order fact for just those orders from everything stored so
-   far, and writes it as that batch's fact folder, with the touched ids.
+   far, and writes it to the same folder, with the touched ids,
+4. publishes the folder in one step. A batch that is replayed after that is
+   skipped, and one that stopped before leaves nothing that anyone reads.
 
 Readers take each order's rows from the newest batch that touched it. Rows
 only ever arrive, so an order's newest rebuild is complete: a row that came
 late is never lost (its order is rebuilt) and none is emitted twice (older
 rebuilds of the order are superseded).
 
+Ten folders of batches are written together as one of the next level, ten of those
+as one of the level above, and so on. Readers therefore open a few dozen folders
+however many batches there were, and a row is rewritten once per level.
+
 Rows of the four order tables are stored with a bucket number, a hash of
 order_id, and sorted by it inside each file, so every Parquet row group
 covers a narrow range of buckets. A rebuild lists the buckets of its touched
@@ -27,6 +33,8 @@ headers or items, which is done only when the batch carries such rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +43,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.plans.daily_run import run_date
 from basketry.plans.order_fact import build_order_fact
-from basketry.schemas import ORDER_FACT, TABLE_SCHEMAS
+from basketry.schemas import ORDER_FACT, TABLE_SCHEMAS, struct
 from basketry.session import prepare_streaming, work_dir
 from basketry.sources.tables import OrderTables
+from basketry.sources.versions import new_folder, publish, published
 from basketry.streaming.changelog import BATCH, with_batch
 from basketry.streaming.jobs import run_to_end, table_source
 
@@ -46,6 +55,8 @@ ORDER_TABLES = ["order_headers", "order_items", "order_payments", "order_reviews
 TAG = "_table"
 BUCKET = "order_bucket"
 ORDER_BUCKETS = 256
+MOST_FOLDERS = 10
+TOUCHED = struct(("order_id", T.StringType()), (BATCH, T.LongType()))
 
 
 def order_bucket(order_id: str = "order_id"):
@@ -64,36 +75,67 @@ def tagged_streams(spark: SparkSession, sources: dict[str, str]) -> DataFrame:
 
 
 def stored_schema(name: str) -> T.StructType:
-    """A table's columns as stored: order tables carry their bucket."""
-    schema = T.StructType(list(TABLE_SCHEMAS[name].fields))
-    return schema.add(BUCKET, T.IntegerType()) if name in ORDER_TABLES else schema
+    """The columns of an order table as stored, with their bucket."""
+    return T.StructType([*TABLE_SCHEMAS[name].fields, T.StructField(BUCKET, T.IntegerType())])
 
 
-def _stored(spark: SparkSession, root: str, name: str, upto: int,
-            buckets: list[int] | None = None) -> DataFrame:
-    """Rows of one table stored by batches up to `upto`; for an order table,
-    only those in `buckets` when given (row groups outside them are
-    skipped)."""
-    rows = spark.read.schema(with_batch(stored_schema(name))).parquet(f"{root}/raw/{name}").where(F.col(BATCH) <= upto)
-    if buckets is not None and name in ORDER_TABLES:
-        rows = rows.where(F.col(BUCKET).isin(buckets))
-    return rows.select(*TABLE_SCHEMAS[name].fieldNames())
+def _rows(spark: SparkSession, folders: Iterable[str], name: str, schema: T.StructType) -> DataFrame:
+    """One table of some published folders."""
+    paths = [f"{folder}/{name}" for folder in folders]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def _has_rows(df: DataFrame) -> bool:
     return df.limit(1).count() > 0
 
 
+def _newest_rebuilds(spark: SparkSession, folders: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The newest batch that touched each order, and the fact rows of these batches."""
+    newest = _rows(spark, folders, "touched", TOUCHED).groupBy("order_id").agg(F.max(BATCH).alias(BATCH))
+    fact = _rows(spark, folders, "fact", with_batch(ORDER_FACT))
+    return newest, fact.join(newest, ["order_id", BATCH], "left_semi")
+
+
+def _write_table(rows: DataFrame, folder: str, name: str) -> None:
+    if name in ORDER_TABLES:
+        rows = rows.withColumn(BUCKET, order_bucket()).sortWithinPartitions(BUCKET)
+    rows.write.parquet(f"{folder}/{name}")
+
+
+def merge_batches(spark: SparkSession, root: str, most: int = MOST_FOLDERS) -> None:
+    """Write the folders of a level together as one of the next when there are `most`."""
+    for level in count():
+        folders = published(spark, root)
+        names = [name for name in folders if int(name.split("-")[0]) == level]
+        if len(names) >= most:
+            old, folder = [folders[name] for name in names], new_folder(root, "merged")
+            for name in TABLES:
+                _write_table(_rows(spark, old, name, TABLE_SCHEMAS[name]), folder, name)
+            newest, fact = _newest_rebuilds(spark, old)
+            newest.write.parquet(f"{folder}/touched")
+            fact.write.parquet(f"{folder}/fact")
+            last = max(int(name.split("-")[1]) for name in names)
+            publish(spark, root, {f"{level + 1}-{last}": folder, **dict.fromkeys(names)})
+        elif all(int(name.split("-")[0]) <= level for name in folders):
+            return
+
+
 def _batch_fn(root: str, load_date: dt.date | str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        earlier = published(spark, root)
+        if any(int(name.split("-")[1]) >= batch_id for name in earlier):
+            return
+        folder = new_folder(root, "batches")
         for name in TABLES:
             rows = batch.where(F.col(TAG) == name).select(*TABLE_SCHEMAS[name].fieldNames())
-            if name in ORDER_TABLES:
-                rows = rows.withColumn(BUCKET, order_bucket()).sortWithinPartitions(BUCKET)
-            rows.write.mode("overwrite").parquet(f"{root}/raw/{name}/{BATCH}={batch_id}")
-        new = {n: spark.read.schema(stored_schema(n)).parquet(f"{root}/raw/{n}/{BATCH}={batch_id}")
-               .select(*TABLE_SCHEMAS[n].fieldNames()) for n in TABLES}
+            _write_table(rows, folder, name)
+        folders = [*earlier.values(), folder]
+
+        def stored(name: str) -> DataFrame:
+            return _rows(spark, folders, name, TABLE_SCHEMAS[name])
+
+        new = {name: _rows(spark, [folder], name, TABLE_SCHEMAS[name]) for name in TABLES}
         touched = (new["order_headers"].select("order_id")
                    .unionByName(new["order_items"].select("order_id"))
                    .unionByName(new["order_payments"].select("order_id"))
@@ -103,31 +145,24 @@ def _batch_fn(root: str, load_date: dt.date | str):
                    ("products", "product_id", "order_items")]
         for dim, key, table in lookups:
             if _has_rows(new[dim]):
-                history = _stored(spark, root, table, batch_id)
                 touched = touched.unionByName(
-                    history.join(new[dim].select(key), key, "left_semi").select("order_id"))
+                    stored(table).join(new[dim].select(key), key, "left_semi").select("order_id"))
         touched = touched.where(F.col("order_id").isNotNull()).distinct()
-        pending = f"{root}/pending/{BATCH}={batch_id}"
-        touched.write.mode("overwrite").parquet(pending)
-        ids = spark.read.schema(touched.schema).parquet(pending)
+        touched.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(f"{folder}/touched")
+        ids = _rows(spark, [folder], "touched", TOUCHED).select("order_id")
         buckets = [r[0] for r in ids.select(order_bucket().alias("b")).distinct().collect()]
 
         def only_touched(name: str) -> DataFrame:
-            return _stored(spark, root, name, batch_id, buckets).join(ids, "order_id", "left_semi")
-
-        tables = OrderTables(
-            order_headers=only_touched("order_headers"),
-            order_items=only_touched("order_items"),
-            order_payments=only_touched("order_payments"),
-            order_reviews=only_touched("order_reviews"),
-            customers=_stored(spark, root, "customers", batch_id),
-            sellers=_stored(spark, root, "sellers", batch_id),
-            products=_stored(spark, root, "products", batch_id))
-        (build_order_fact(tables, load_date).write.mode("overwrite")
-         .parquet(f"{root}/fact/{BATCH}={batch_id}"))
-        # Readers take an order's rows from the last batch listed here, so
-        # the list comes last: until then they see the rows of before.
-        ids.write.mode("overwrite").parquet(f"{root}/touched/{BATCH}={batch_id}")
+            """Rows of the touched orders; row groups outside their buckets are skipped."""
+            rows = _rows(spark, folders, name, stored_schema(name)).where(F.col(BUCKET).isin(buckets))
+            return rows.drop(BUCKET).join(ids, "order_id", "left_semi")
+
+        tables = OrderTables(**{name: only_touched(name) if name in ORDER_TABLES else stored(name)
+                                for name in TABLES})
+        (build_order_fact(tables, load_date).withColumn(BATCH, F.lit(batch_id).cast("long"))
+         .write.parquet(f"{folder}/fact"))
+        publish(spark, root, {f"0-{batch_id}": folder})
+        merge_batches(spark, root)
     return process
 
 
@@ -146,10 +181,8 @@ def start_order_fact_stream(spark: SparkSession, sources: dict[str, str], root:
 
 def read_order_fact_stream(spark: SparkSession, root: str) -> DataFrame:
     """The current order fact: each order's rows from its newest rebuild."""
-    touched = spark.read.parquet(f"{root}/touched")
-    newest = touched.groupBy("order_id").agg(F.max(BATCH).alias(BATCH))
-    fact = spark.read.schema(with_batch(ORDER_FACT)).parquet(f"{root}/fact")
-    return fact.join(newest, ["order_id", BATCH], "inner").select(*ORDER_FACT.fieldNames())
+    _, fact = _newest_rebuilds(spark, list(published(spark, root).values()))
+    return fact.select(*ORDER_FACT.fieldNames())
 
 
 def streaming_order_fact(spark: SparkSession, base_dir: str,

@@ -11,6 +11,7 @@ from basketry.plans.drop_files import orders_current_state_merge
 from basketry.session import work_dir
 from basketry.sources import drop_files as drops
 from basketry.sources.tables import read_table
+from basketry.sources.versions import published
 from basketry.streaming import jobs
 from tests.compare import spark_rows
 
@@ -85,7 +86,8 @@ def test_ingest_does_not_depend_on_how_lines_arrive(spark, base, parts):
     assert spark_rows(jobs.read_ingested(spark, f"{root}/out", "quarantine")) == spark_rows(drops.quarantine(lines))
 
 
-def test_order_fact_stream_with_late_rows(spark, base):
+def test_order_fact_stream_with_late_rows(spark, base, monkeypatch):
+    """Also with batches written together, and with a batch replayed after it was published."""
     from basketry.plans.order_fact import build_order_fact
     from basketry.sources.tables import OrderTables
     from basketry.streaming import order_fact as stream
@@ -93,6 +95,7 @@ def test_order_fact_stream_with_late_rows(spark, base):
     tables = OrderTables.load(spark, base)
     sources = {n: f"{root}/in/{n}" for n in stream.TABLES}
     halves = {n: getattr(tables, n).randomSplit([1.0, 1.0], seed=11) for n in stream.TABLES}
+    monkeypatch.setattr(stream.merge_batches, "__defaults__", (2,))
     # Dimensions and items arrive last, after the orders that need them.
     late = {"customers", "sellers", "products", "order_items"}
     for step in (0, 1):
@@ -101,5 +104,9 @@ def test_order_fact_stream_with_late_rows(spark, base):
                 halves[name][0].limit(0) if step == 0 else getattr(tables, name))
             part.coalesce(1).write.mode("append").parquet(sources[name])
         jobs.run_to_end(stream.start_order_fact_stream(spark, sources, root, "2024-01-01"))
-    assert spark_rows(stream.read_order_fact_stream(spark, root)) == spark_rows(
-        build_order_fact(tables, "2024-01-01"))
+    expected = spark_rows(build_order_fact(tables, "2024-01-01"))
+    assert spark_rows(stream.read_order_fact_stream(spark, root)) == expected
+    assert list(published(spark, root)) == ["1-1"]
+    replayed = tables.order_items.withColumn(stream.TAG, F.lit("order_items"))
+    stream._batch_fn(root, "2024-01-01")(replayed, 1)
+    assert spark_rows(stream.read_order_fact_stream(spark, root)) == expected
