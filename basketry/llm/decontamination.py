@@ -9,7 +9,9 @@ bottom-k MinHash sketch of its items whose length k follows from the size: a
 document that holds 75 of 100 shingles misses at most 25, so any 26 of them
 include one that it holds. The sketch of an item therefore always meets every
 document that contains the item, however long the document is, and every
-candidate is then counted on all shingles of the item.
+candidate is then counted on all shingles of the item. An item of fewer than five
+words is one run of its own length, so documents are searched for runs of the
+lengths that such items have.
 
 All work is DataFrame expressions: per document, only the shingles that meet
 the items' table leave the scan.
@@ -27,16 +29,23 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 
 
-def shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
-    """Distinct hashes of the runs of `width` words in lower case; a shorter
-    text has one, its whole sequence, and one without words has none."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t-\r]+"),
-                     lambda word: word != "")
+def words(text: Column) -> Column:
+    """The words of a text in lower case."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t-\r]+"), lambda word: word != "")
+
+
+def shingles(text: Column, *widths: int) -> Column:
+    """Distinct hashes of the runs of as many words as each of `widths`, by default five;
+    a shorter text has one, its whole sequence, and one without words has none."""
+    def runs(w: Column, width: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - F.lit(width - 1), F.lit(1))),
+                           lambda i: F.xxhash64(F.slice(w, i, width)))
+
     # The one-element array binds the words once for all positions.
-    runs = F.transform(F.array(words), lambda w: F.when(F.size(w) > 0, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - F.lit(width - 1), F.lit(1))),
-        lambda i: F.xxhash64(F.slice(w, i, width)))).otherwise(F.array().cast("array<bigint>")))
-    return F.array_distinct(F.element_at(runs, 1))
+    found = F.transform(F.array(words(text)), lambda w: F.when(
+        F.size(w) > 0, F.concat(*[runs(w, width) for width in widths or (SHINGLE_WORDS,)]))
+        .otherwise(F.array().cast("array<bigint>")))
+    return F.array_distinct(F.element_at(found, 1))
 
 
 def contained_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
@@ -45,11 +54,14 @@ def contained_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     """One row per document and item found in it: id, item, shared, item_shingles.
 
     Null and empty texts hold nothing and are found nowhere. An item of fewer
-    than five words is found only in a document whose whole text is that item.
+    than five words is found wherever a document has its words in a row.
     Repeated rows count once; rows that share an id are searched as one
     document (or item). Rows without an id are left out, as nothing could name
     them in the result. Other columns are ignored, whatever their names.
     """
+    length = F.least(F.size(words(F.col(item_text_column))), F.lit(SHINGLE_WORDS))
+    widths = {row[0] for row in items.select(length).distinct().collect()} - {0} | {SHINGLE_WORDS}
+    held_shingles = F.explode(shingles(F.col("text"), *sorted(widths))).alias("shingle")
     items = (items.select(F.col(item_column).alias("item"),
                           F.explode(shingles(F.col(item_text_column))).alias("shingle"))
              .where(F.col("item").isNotNull()).distinct())
@@ -63,11 +75,11 @@ def contained_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = texts.where(F.col("id").isNotNull())
-    held = texts.select("id", F.explode(shingles(F.col("text"))).alias("shingle"))
+    held = texts.select("id", held_shingles)
     met = stored(held.join(sized(sketches), "shingle", "left_semi").select("id").distinct(),
                  "documents-meeting-sketches")
     candidates = texts.join(sized(met), "id", "left_semi")
-    shared = (candidates.select("id", F.explode(shingles(F.col("text"))).alias("shingle"))
+    shared = (candidates.select("id", held_shingles)
               .join(sized(items.select("item", "shingle", "item_shingles")), "shingle")
               .groupBy("id", "item", "item_shingles")
               .agg(F.count_distinct("shingle").alias("shared")))

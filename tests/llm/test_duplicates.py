@@ -133,6 +133,29 @@ def test_items_are_found_inside_long_documents(spark):
     assert got == [(1, 7, 36, 36), (2, 7, 31, 36)]
 
 
+def test_found_items_equal_brute_force(spark):
+    """Made-up texts over few words, so that items of every length occur in some documents."""
+    rng = np.random.default_rng(4)
+    docs = {i: [f"w{w}" for w in rng.integers(0, 12, size)] for i, size in enumerate(rng.integers(0, 400, 60))}
+    items = {i: [f"w{w}" for w in rng.integers(0, 12, 1 + i % 8)] for i in range(40)}
+    items |= {40 + i: docs[i][3:30] + ["new"] * (i % 9) for i in range(20) if len(docs[i]) > 30}
+
+    def runs(text, width):
+        return {tuple(text[i:i + width]) for i in range(max(len(text) - width + 1, 1))} if text else set()
+
+    expected = set()
+    for item, text in items.items():
+        wanted = runs(text, min(len(text), 5))
+        for doc, held in docs.items():
+            shared = len(wanted & runs(held, min(len(text), 5)))
+            if shared and 100 * shared >= 75 * len(wanted):
+                expected.add((doc, item, shared, len(wanted)))
+    got = contained_items(table(spark, [(i, " ".join(text)) for i, text in docs.items()]),
+                          spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string"))
+    assert {len(items[item]) for _, item, _, _ in expected} >= {1, 2, 3, 4, 27}
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(5, 5), (None, 3)]
     got = {r["id"]: r["component"] for r in link_components(spark.createDataFrame(links, "a long, b long")).collect()}
