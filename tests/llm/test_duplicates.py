@@ -11,7 +11,7 @@ from basketry.llm.block_naming import EXACT_DUPLICATE_DOCUMENTS_SQL, exact_dupli
 from basketry.llm.components import link_components
 from basketry.llm.decontamination import contained_items
 from basketry.llm.near_duplicates import near_duplicates
-from basketry.llm.repeated_passages import repeated_passages, shared_runs
+from basketry.llm.repeated_passages import repeated_passages, shared_runs, text_windows
 
 # Columns that clash with names the operators use themselves.
 SCHEMA = "doc_id long, text string, id long, hub string, name string"
@@ -110,6 +110,19 @@ def test_passages_at_the_threshold_are_not_missed(spark):
     assert got == {(1000 + i, i) for i in range(300)}
 
 
+def test_windows_are_fewer_than_words(spark):
+    texts = spark.createDataFrame([(i, " ".join(words(i, 1000))) for i in range(20)], "id long, text string")
+    assert 0 < text_windows(texts).count() < 20 * 1000 * 0.4
+
+
+def test_a_phrase_in_most_documents_does_not_hide_a_passage(spark):
+    phrase, passage = words(1, 12), words(2, 50)
+    rows = [(i, " ".join(words(100 + i, 60) + phrase + words(500 + i, 60))) for i in range(200)]
+    rows += [(i, " ".join(words(900 + i, 60) + passage[:20] + phrase + passage[20:] + words(950 + i, 9))) for i in (300, 301)]
+    got = [tuple(r) for r in repeated_passages(table(spark, rows)).collect()]
+    assert got == [(301, 300, 60, 122, 58)]
+
+
 def test_longest_stretches_match_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(200):
