@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.operators.rollup import item_rollup
 from basketry.schemas import (FEED_LINES, ITEM_GROUP_KEY, MONEY_SUM, ORDER_HEADERS,
                               ORDER_ITEMS, struct)
-from basketry.session import prepare_streaming, work_dir
+from basketry.session import checkpointed, prepare_streaming, work_dir
 from basketry.sources.current_orders import newest_orders
 from basketry.sources.drop_tables import load_drop_files, merge_loads, read_drop_table
 from basketry.streaming.changelog import BATCH, batch_writer, latest_per_key, read_batches
@@ -110,16 +110,19 @@ def _load_batch(root: str):
         touched = lines.where(F.col(BATCH) == batch_id).select("drop_date", "file_name").distinct()
         whole = (lines.where(F.col(BATCH) <= batch_id).join(touched, ["drop_date", "file_name"], "left_semi")
                  .dropDuplicates(["file_name", "line_no"]))
-        load_drop_files(whole.select(*FEED_LINES.fieldNames()), f"{root}/tables")
+        load_drop_files(checkpointed(whole.select(*FEED_LINES.fieldNames())), f"{root}/tables")
         merge_loads(spark, f"{root}/tables")
     return load
 
 
 def start_drop_files_ingest(spark: SparkSession, source: str, root: str, checkpoint: str,
                             feed: str | None = None, once: bool = True,
-                            files_per_batch: int | None = 1) -> StreamingQuery:
+                            files_per_batch: int | None = None) -> StreamingQuery:
     """Load drop files, or those of one feed, into tables under `root` as their lines arrive.
 
+    A batch takes all lines that have arrived, unless `files_per_batch` says less. Each
+    batch parses every drop file that it touches, so many small ones cost far more.
+
     The lines of a drop file may arrive in any order, in several table files and
     batches. Lines are kept, and with each batch its drop files are parsed again
     from all their lines; what they gave before is replaced in one step. A batch

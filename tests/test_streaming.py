@@ -86,6 +86,15 @@ def test_ingest_does_not_depend_on_how_lines_arrive(spark, base, parts):
     assert spark_rows(jobs.read_ingested(spark, f"{root}/out", "quarantine")) == spark_rows(drops.quarantine(lines))
 
 
+def test_ingest_loads_all_waiting_lines_at_once(spark, base):
+    root = work_dir(spark, "test-stream-ingest")
+    lines = read_table(spark, base, "feed_lines").where("feed = 'sellers'")
+    lines.repartition(6).write.parquet(f"{root}/in")
+    jobs.run_to_end(jobs.start_drop_files_ingest(spark, f"{root}/in", f"{root}/out", f"{root}/ck"))
+    assert len(published(spark, f"{root}/out/tables")) == 1
+    assert jobs.read_ingested(spark, f"{root}/out").count() == drops.good_records(lines).count() > 0
+
+
 def test_order_fact_stream_with_late_rows(spark, base, monkeypatch):
     """Also with batches written together, and with a batch replayed after it was published."""
     from basketry.plans.order_fact import build_order_fact
