@@ -6,21 +6,30 @@ label seen through any shared group, then jump to their label's label
 (pointer jumping), which cuts the number of rounds on long chains. Each
 round is two aggregates and joins; the labels are checkpointed every round
 so the plan does not grow with the number of rounds. No pair of items is
-ever materialised, so a large group costs one row per member.
+ever materialised, so a large group costs one row per member. Groups of one
+item link nothing, so only the others take part in the rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def linking_rows(memberships: DataFrame, group: str, item: str) -> DataFrame:
+    """The distinct memberships of groups that hold at least two items."""
+    whole = Window.partitionBy(group)
+    return (memberships.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull())
+            .select(group, item, F.min(item).over(whole).alias("_least"), F.max(item).over(whole).alias("_most"))
+            .where("_least < _most").select(group, item).distinct())
+
+
 def connected_components(memberships: DataFrame, group: str, item: str,
                          component: str = "component",
                          size: str = "component_size") -> DataFrame:
     """One row per item: the smallest item id in its component and the
     component's size. Iterates until no label changes."""
-    links = memberships.select(group, item).distinct().checkpoint(eager=True)
+    links = linking_rows(memberships, group, item).checkpoint(eager=True)
     labels = (links.select(item).distinct()
               .withColumn("label", F.col(item))
               .checkpoint(eager=True))
@@ -46,5 +55,7 @@ def connected_components(memberships: DataFrame, group: str, item: str,
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias(size))
-    return (labels.join(sizes, "label", "inner")
-            .select(item, F.col("label").alias(component), size))
+    linked = labels.join(sizes, "label", "inner").select(item, F.col("label").alias(component), size)
+    items = memberships.select(item).where(F.col(item).isNotNull()).distinct()
+    return items.join(linked, item, "left").select(
+        item, F.coalesce(component, item).alias(component), F.coalesce(size, F.lit(1).cast("bigint")).alias(size))

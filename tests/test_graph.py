@@ -5,7 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from basketry.operators.graph import connected_components
+from basketry.operators.graph import connected_components, linking_rows
 from basketry.plans.baskets import product_copurchase_components
 
 
@@ -53,3 +53,10 @@ def test_copurchase_components_match_union_find(spark, sf001):
     got = {r["product_id"]: (r["component"], r["component_size"])
            for r in product_copurchase_components(spark, sf001).collect()}
     assert got == union_find(sorted(pairs))
+
+
+def test_groups_of_one_item_stay_out_of_the_rounds(spark):
+    pairs = [("a", "x"), ("a", "x"), ("b", "x"), ("b", "y"), ("c", None), ("c", "y"), (None, "x"), (None, "z")]
+    df = spark.createDataFrame(pairs, "g string, item string")
+    assert sorted(map(tuple, linking_rows(df, "g", "item").collect())) == [("b", "x"), ("b", "y")]
+    assert sorted(map(tuple, connected_components(df, "g", "item").collect())) == [("x", "x", 2), ("y", "x", 2), ("z", "z", 1)]
