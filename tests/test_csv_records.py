@@ -4,6 +4,7 @@ import csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.sources.csv_records import read_csv_records
@@ -46,6 +47,14 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, small_splits):
     assert read_csv_records(spark, str(tmp_path), SCHEMA).count() == 1000
 
 
+def test_records_of_one_line_stay_in_the_tasks_that_read_them(spark, tmp_path, small_splits):
+    (tmp_path / "a.csv").write_text("id,comment,city\n" + "".join(f"{i},x,rio\n" for i in range(1000)))
+    tasks = read_csv_records(spark, str(tmp_path), SCHEMA).groupBy(F.spark_partition_id()).agg(
+        F.min(F.col("id").cast("int")), F.max(F.col("id").cast("int")), F.count("id")).collect()
+    assert len(tasks) > 10
+    assert all(last - first + 1 == n for _, first, last, n in tasks)
+
+
 def test_blank_lines_and_files_without_records(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,comment,city\n\n1,,\n\n")
     (tmp_path / "b.csv").write_text("id,comment,city\n")
