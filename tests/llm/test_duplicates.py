@@ -123,6 +123,15 @@ def test_a_phrase_in_most_documents_does_not_hide_a_passage(spark):
     assert got == [(301, 300, 60, 122, 58)]
 
 
+def test_a_passage_in_many_documents_costs_few_rows_for_each(spark):
+    """Also when the documents have a phrase in common elsewhere."""
+    passage, phrase = words(1, 60), words(4, 19)
+    rows = [(i, " ".join(words(100 + i, 30) + passage + words(200 + i, 80) + phrase + words(300 + i, 30))) for i in range(40)]
+    got = {tuple(r) for r in repeated_passages(table(spark, rows)).collect()}
+    assert {(i, 0, 30, 90, 56) for i in range(1, 40)} <= got
+    assert len(got) < 2 * len(rows)
+
+
 def test_longest_stretches_match_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(200):
