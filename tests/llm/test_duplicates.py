@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from basketry.llm import repeated_passages as passages_module
 from basketry.llm.block_naming import EXACT_DUPLICATE_DOCUMENTS_SQL, exact_duplicate_documents, exact_duplicates
 from basketry.llm.components import link_components
 from basketry.llm.decontamination import contained_items
@@ -132,6 +133,17 @@ def test_a_passage_in_many_documents_costs_few_rows_for_each(spark):
     assert len(got) < 2 * len(rows)
 
 
+def test_a_line_in_many_documents_does_not_pair_them_all(spark, monkeypatch):
+    """Also finds the one passage that goes on beyond the line."""
+    line, rest, compared = words(1, 30), words(2, 30), []
+    find = passages_module._passages_of
+    monkeypatch.setattr(passages_module, "_passages_of", lambda pairs, texts: compared.append(pairs.count()) or find(pairs, texts))
+    rows = [(i, " ".join(words(1000 + i, 60) + line + words(2000 + i, 60))) for i in range(150)]
+    rows += [(i, " ".join(words(3000 + i, 60) + line + rest + words(4000 + i, 60))) for i in (200, 201)]
+    assert [tuple(r) for r in repeated_passages(table(spark, rows)).collect()] == [(201, 200, 60, 120, 56)]
+    assert 0 < sum(compared) < 5 * len(rows)
+
+
 def test_longest_stretches_match_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(200):
