streaming_order_fact: read each micro-batch once

Symptom: the stream read its input about ten times over: 23.4 million rows for tables of 2.2 million.
Evidence: a micro-batch is recomputed on every use, so each of the seven table writes read all seven streams; new rows were then scanned again to find the orders they touch, and joined with their own order ids.
Fix: copy the batch once, a folder per table, and sort the tables from the copy; look up linked orders and filter by order id only in rows of earlier batches; take the newest folder's fact rows without a join.
Effect: at 1 GB of input CPU 1120 -> 886 s, shuffle 5.12 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 5.14 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 612 -> 239 MB; at 6 GB of input CPU 4260 -> 3195 s, shuffle 42.73 -> 24.81 GB, spill 0.00 -> 0.00 GB, read 66.35 -> 31.07 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 1005 -> 832 s, shuffle 5.06 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 10.92 -> 5.05 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 612 -> 239 MB.

@@ -3,11 +3,12 @@
 One streaming query reads all seven tables as file streams, tagged and
 unioned. Each micro-batch
 
-1. stores its new rows per table in a new folder,
+1. reads the streams once and stores its new rows per table in a new folder,
 2. finds the orders it touches: orders with a new header, item, payment or
    review row, and orders linked to a new customer, seller or product,
-3. rebuilds the order fact for just those orders from everything stored so
-   far, and writes it to the same folder, with the touched ids,
+3. rebuilds the order fact for just those orders from its own rows and the
+   earlier ones of these orders, and writes it to the same folder, with the
+   touched ids,
 4. publishes the folder in one step. A batch that is replayed after that is
    skipped, and one that stopped before leaves nothing that anyone reads.
 
@@ -26,7 +27,7 @@ covers a narrow range of buckets. A rebuild lists the buckets of its touched
 orders (at most ORDER_BUCKETS numbers reach the driver) and filters on them;
 the scan skips row groups whose bucket range misses them, so a batch
 touching few orders reads a matching share of large history files. Orders touched
-through a new customer, seller or product are found by scanning stored
+through a new customer, seller or product are found by scanning earlier
 headers or items, which is done only when the batch carries such rows.
 """
 
@@ -89,11 +90,25 @@ def _has_rows(df: DataFrame) -> bool:
     return df.limit(1).count() > 0
 
 
-def _newest_rebuilds(spark: SparkSession, folders: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The newest batch that touched each order, and the fact rows of these batches."""
-    newest = _rows(spark, folders, "touched", TOUCHED).groupBy("order_id").agg(F.max(BATCH).alias(BATCH))
-    fact = _rows(spark, folders, "fact", with_batch(ORDER_FACT))
-    return newest, fact.join(newest, ["order_id", BATCH], "left_semi")
+def _last_batch(name: str) -> int:
+    """The last batch in the folder published as `name`, which is its level and that batch."""
+    return int(name.split("-")[1])
+
+
+def _newest_rebuilds(spark: SparkSession, folders: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """The newest batch that touched each order, and the fact rows of these batches.
+
+    No later folder replaces orders of the last one, so its fact rows are all taken.
+    """
+    in_order = [folders[name] for name in sorted(folders, key=_last_batch)]
+    older, last = in_order[:-1], in_order[-1:]
+    newest = (_rows(spark, folders.values(), "touched", TOUCHED)
+              .groupBy("order_id").agg(F.max(BATCH).alias(BATCH)))
+    fact = _rows(spark, last, "fact", with_batch(ORDER_FACT))
+    if older:
+        fact = fact.unionByName(_rows(spark, older, "fact", with_batch(ORDER_FACT))
+                                .join(newest, ["order_id", BATCH], "left_semi").select(*fact.columns))
+    return newest, fact
 
 
 def _write_table(rows: DataFrame, folder: str, name: str) -> None:
@@ -102,20 +117,42 @@ def _write_table(rows: DataFrame, folder: str, name: str) -> None:
     rows.write.parquet(f"{folder}/{name}")
 
 
+def _store_batch(batch: DataFrame, folder: str) -> None:
+    """Write the rows of a batch to one folder per table.
+
+    Each use of a batch reads all seven streams again. So they are first copied as they
+    come, a folder for each table, and every table is then sorted from its own copy,
+    without the columns of the others. The copy is removed at the end.
+    """
+    spark, copy = batch.sparkSession, f"{folder}/arrived"
+    # Keep a file open per table instead of sorting all rows by table.
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    spark.conf.set(writers, str(len(TABLES)))
+    try:
+        batch.write.partitionBy(TAG).parquet(copy)
+    finally:
+        spark.conf.set(writers, before)
+    arrived = spark.read.schema(batch.schema).parquet(copy)
+    for name in TABLES:
+        _write_table(arrived.where(F.col(TAG) == name).select(*TABLE_SCHEMAS[name].fieldNames()), folder, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(copy)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def merge_batches(spark: SparkSession, root: str, most: int = MOST_FOLDERS) -> None:
     """Write the folders of a level together as one of the next when there are `most`."""
     for level in count():
         folders = published(spark, root)
-        names = [name for name in folders if int(name.split("-")[0]) == level]
-        if len(names) >= most:
-            old, folder = [folders[name] for name in names], new_folder(root, "merged")
+        old = {name: path for name, path in folders.items() if int(name.split("-")[0]) == level}
+        if len(old) >= most:
+            folder = new_folder(root, "merged")
             for name in TABLES:
-                _write_table(_rows(spark, old, name, TABLE_SCHEMAS[name]), folder, name)
+                _write_table(_rows(spark, old.values(), name, TABLE_SCHEMAS[name]), folder, name)
             newest, fact = _newest_rebuilds(spark, old)
             newest.write.parquet(f"{folder}/touched")
             fact.write.parquet(f"{folder}/fact")
-            last = max(int(name.split("-")[1]) for name in names)
-            publish(spark, root, {f"{level + 1}-{last}": folder, **dict.fromkeys(names)})
+            publish(spark, root, {f"{level + 1}-{max(map(_last_batch, old))}": folder, **dict.fromkeys(old)})
         elif all(int(name.split("-")[0]) <= level for name in folders):
             return
 
@@ -124,17 +161,10 @@ def _batch_fn(root: str, load_date: dt.date | str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = published(spark, root)
-        if any(int(name.split("-")[1]) >= batch_id for name in earlier):
+        if any(_last_batch(name) >= batch_id for name in earlier):
             return
         folder = new_folder(root, "batches")
-        for name in TABLES:
-            rows = batch.where(F.col(TAG) == name).select(*TABLE_SCHEMAS[name].fieldNames())
-            _write_table(rows, folder, name)
-        folders = [*earlier.values(), folder]
-
-        def stored(name: str) -> DataFrame:
-            return _rows(spark, folders, name, TABLE_SCHEMAS[name])
-
+        _store_batch(batch, folder)
         new = {name: _rows(spark, [folder], name, TABLE_SCHEMAS[name]) for name in TABLES}
         touched = (new["order_headers"].select("order_id")
                    .unionByName(new["order_items"].select("order_id"))
@@ -144,21 +174,27 @@ def _batch_fn(root: str, load_date: dt.date | str):
                    ("sellers", "seller_id", "order_items"),
                    ("products", "product_id", "order_items")]
         for dim, key, table in lookups:
-            if _has_rows(new[dim]):
+            # Orders of this batch's own headers and items are touched already.
+            if earlier and _has_rows(new[dim]):
+                linked = _rows(spark, earlier.values(), table, TABLE_SCHEMAS[table])
                 touched = touched.unionByName(
-                    stored(table).join(new[dim].select(key), key, "left_semi").select("order_id"))
+                    linked.join(new[dim].select(key), key, "left_semi").select("order_id"))
         touched = touched.where(F.col("order_id").isNotNull()).distinct()
         touched.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(f"{folder}/touched")
-        ids = _rows(spark, [folder], "touched", TOUCHED).select("order_id")
-        buckets = [r[0] for r in ids.select(order_bucket().alias("b")).distinct().collect()]
-
-        def only_touched(name: str) -> DataFrame:
-            """Rows of the touched orders; row groups outside their buckets are skipped."""
-            rows = _rows(spark, folders, name, stored_schema(name)).where(F.col(BUCKET).isin(buckets))
-            return rows.drop(BUCKET).join(ids, "order_id", "left_semi")
-
-        tables = OrderTables(**{name: only_touched(name) if name in ORDER_TABLES else stored(name)
-                                for name in TABLES})
+        tables = OrderTables(**new)
+        if earlier:
+            ids = _rows(spark, [folder], "touched", TOUCHED).select("order_id")
+            buckets = [r[0] for r in ids.select(order_bucket().alias("b")).distinct().collect()]
+
+            def with_earlier(name: str) -> DataFrame:
+                """The new rows and earlier ones, of order tables only those of the touched
+                orders; row groups outside their buckets are skipped."""
+                if name not in ORDER_TABLES:
+                    return _rows(spark, [*earlier.values(), folder], name, TABLE_SCHEMAS[name])
+                rows = _rows(spark, earlier.values(), name, stored_schema(name)).where(F.col(BUCKET).isin(buckets))
+                return new[name].unionByName(rows.drop(BUCKET).join(ids, "order_id", "left_semi"))
+
+            tables = OrderTables(**{name: with_earlier(name) for name in TABLES})
         (build_order_fact(tables, load_date).withColumn(BATCH, F.lit(batch_id).cast("long"))
          .write.parquet(f"{folder}/fact"))
         publish(spark, root, {f"0-{batch_id}": folder})
@@ -181,7 +217,7 @@ def start_order_fact_stream(spark: SparkSession, sources: dict[str, str], root:
 
 def read_order_fact_stream(spark: SparkSession, root: str) -> DataFrame:
     """The current order fact: each order's rows from its newest rebuild."""
-    _, fact = _newest_rebuilds(spark, list(published(spark, root).values()))
+    _, fact = _newest_rebuilds(spark, published(spark, root))
     return fact.select(*ORDER_FACT.fieldNames())
 
 

@@ -119,3 +119,38 @@ def test_order_fact_stream_with_late_rows(spark, base, monkeypatch):
     replayed = tables.order_items.withColumn(stream.TAG, F.lit("order_items"))
     stream._batch_fn(root, "2024-01-01")(replayed, 1)
     assert spark_rows(stream.read_order_fact_stream(spark, root)) == expected
+
+
+def test_order_fact_stream_reads_each_row_once(spark, base):
+    from basketry.streaming import order_fact as stream
+    root = work_dir(spark, "test-stream-fact")
+    sources = {n: jobs.table_source(base, n) for n in stream.TABLES}
+    query = stream.start_order_fact_stream(spark, sources, root, "2024-01-01")
+    jobs.run_to_end(query)
+    rows = sum(read_table(spark, base, n).count() for n in stream.TABLES)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == rows
+
+
+def test_order_fact_stream_with_null_ids_and_repeated_rows(spark, base):
+    """Rows without an order id match nothing; rows that come twice count twice, also
+    when the second copy comes in a later batch."""
+    from basketry.plans.order_fact import build_order_fact
+    from basketry.sources.tables import OrderTables
+    from basketry.streaming import order_fact as stream
+    root = work_dir(spark, "test-stream-fact")
+    tables = OrderTables.load(spark, base)
+    sources = {n: f"{root}/in/{n}" for n in stream.TABLES}
+    for step in (0, 1):
+        for name in stream.TABLES:
+            rows = getattr(tables, name)
+            if name in stream.ORDER_TABLES:
+                some = rows.orderBy(*rows.columns).limit(20)
+                no_id = some.withColumn("order_id", F.lit(None).cast("string"))
+                rows = (rows if step == 0 else some).unionByName(no_id)
+            elif step == 1:
+                rows = rows.limit(0)
+            rows.coalesce(1).write.mode("append").parquet(sources[name])
+        jobs.run_to_end(stream.start_order_fact_stream(spark, sources, root, "2024-01-01"))
+        arrived = OrderTables.from_paths(spark, sources)
+        assert spark_rows(stream.read_order_fact_stream(spark, root)) == spark_rows(
+            build_order_fact(arrived, "2024-01-01"))
