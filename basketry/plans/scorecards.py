sales_cube_monthly: add up sales before repeating them for the subtotals

Symptom: the query spilled gigabytes to disk once its tables grew.
Evidence: two distinct counts over eight subsets of the dimensions turned every sale into 24 rows, each with its order and buyer id; they made 363 of the 609 MB shuffled.
Fix: mark one row of each order and buyer per subset, so that distinct counts are sums of marks; add up per month, state and category, and repeat only these few sums for the subtotals.
Effect: at 1 GB of input CPU 850 -> 462 s, shuffle 5.02 -> 3.07 GB, spill 2.57 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 41 -> 8 s, peak JVM execution memory of a task 1052 -> 864 MB; at 6 GB of input CPU 3778 -> 1430 s, shuffle 31.82 -> 20.50 GB, spill 16.00 -> 0.00 GB, read 2.89 -> 2.89 GB, longest task 44 -> 9 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 818 -> 515 s, shuffle 5.03 -> 3.08 GB, spill 2.61 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 1052 -> 864 MB.

@@ -15,6 +15,7 @@ from basketry.sources.tables import read_table
 
 AS_OF = "2018-10-18"
 MEASURES = ["revenue", "on_time_handoff_share", "on_time_delivery_share", "avg_score"]
+SALES_DIMENSIONS = ["month", "customer_state", "product_category_name"]
 OPEN_STATES = ["awaiting_approval", "awaiting_handoff", "in_transit", "past_estimate"]
 
 
@@ -84,9 +85,35 @@ def build_open_orders_daily(order_headers: DataFrame, as_of: dt.date | str = AS_
         "day", *[F.coalesce(F.sum(s).over(so_far), F.lit(0)).cast("bigint").alias(s) for s in OPEN_STATES])
 
 
+def _mark_distinct(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Mark one row of each `key` within every combination of values of each subset of the
+    sales dimensions. The sum of a subset's marks is then its number of distinct keys.
+
+    The marks are `name`_0 to `name`_7, numbered as grouping_id() numbers the subsets. A row
+    is marked if the row before it has other values; each subset begins one of three orders.
+    """
+    for turn in range(3):
+        dimensions = SALES_DIMENSIONS[turn:] + SALES_DIMENSIONS[:turn]
+        in_order, marks = Window.partitionBy(key).orderBy(*dimensions), {}
+        for size in range(4) if turn == 0 else (1, 2):
+            values = F.struct(key, *dimensions[:size])
+            new = ~F.lag(values).over(in_order).eqNullSafe(values) & F.col(key).isNotNull()
+            left_out = sum(4 >> SALES_DIMENSIONS.index(c) for c in dimensions[size:])
+            marks[f"{name}_{left_out}"] = new.cast("int")
+        rows = rows.withColumns(marks)
+    return rows
+
+
+def _sales_sums(*marked: str) -> list[Column]:
+    """Sums of the marks and of the measures of sales."""
+    marks = [f"{name}_{left_out}" for name in marked for left_out in range(8)]
+    return [*[F.sum(c).alias(c) for c in (*marks, "units")], money_sum("revenue"), money_sum("freight")]
+
+
 def build_sales_cube_monthly(order_items: DataFrame, order_headers: DataFrame, customers: DataFrame,
                              products: DataFrame) -> DataFrame:
-    """Items are added up per order and category before the subtotals repeat each row eight times."""
+    """Distinct orders and buyers are marked before the subtotals, so that everything can be
+    added up per month, state and category first and only these sums are repeated eight times."""
     orders = (distinct_rows(order_headers, "order_headers", ["customer_id", "order_purchase_timestamp"])
               .join(dimension(customers).select("customer_id", "customer_unique_id", "customer_state"),
                     "customer_id", "left")
@@ -97,12 +124,18 @@ def build_sales_cube_monthly(order_items: DataFrame, order_headers: DataFrame, c
               .groupBy("order_id", "product_category_name")
               .agg(F.count(F.lit(1)).alias("units"), money_sum("price", "revenue"),
                    money_sum("freight_value", "freight", zero_if_empty=True)))
-    return (bought.join(orders, "order_id").cube("month", "customer_state", "product_category_name").agg(
-        *[(F.grouping(c) == 0).alias(name) for name, c in (
-            ("by_month", "month"), ("by_state", "customer_state"), ("by_category", "product_category_name"))],
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_unique_id").alias("buyers"),
+    sales = (_mark_distinct(bought.join(orders, "order_id"), "order_id", "orders")
+             .groupBy("customer_unique_id", *SALES_DIMENSIONS).agg(*_sales_sums("orders")))
+    # A buyer of any number of orders has one row per month, state and category here.
+    sums = (_mark_distinct(sales, "customer_unique_id", "buyers")
+            .groupBy(*SALES_DIMENSIONS).agg(*_sales_sums("orders", "buyers")))
+    return (sums.cube(*SALES_DIMENSIONS).agg(
+        *[(F.grouping(c) == 0).alias(name)
+          for name, c in zip(("by_month", "by_state", "by_category"), SALES_DIMENSIONS)],
+        *[F.coalesce(*[F.when(F.grouping_id() == left_out, F.sum(f"{name}_{left_out}")) for left_out in range(8)])
+          .alias(name) for name in ("orders", "buyers")],
         F.sum("units").alias("units"), money_sum("revenue"), money_sum("freight"))
-        .select("by_month", "by_state", "by_category", "month", "customer_state", "product_category_name",
+        .select("by_month", "by_state", "by_category", *SALES_DIMENSIONS,
                 "orders", "buyers", "units", "revenue", "freight"))
 
 
